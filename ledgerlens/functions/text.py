@@ -22,16 +22,23 @@ def fold_ascii(c: Column) -> Column:
     return F.translate(c, _UPPER, _LOWER)
 
 
-def contains_term(value: Column, term: Column) -> Column:
+def contains_term(value: Column, term: Column, prefolded: bool = False) -> Column:
     """Whether ``value`` contains ``term`` under the search rules.
 
     ``%`` in the term matches any run of characters and ``_`` any single
     character; there is no escape character, so a backslash is literal; ASCII
     letters match regardless of case and every other character only exactly.
+    With ``prefolded`` both sides are already passed through :func:`fold_ascii`.
+
+    Terms without wildcards use a plain substring test; only wildcard terms
+    go through LIKE, whose pattern Spark compiles per row when it is a column.
     """
+    v = value if prefolded else fold_ascii(value)
+    t = term if prefolded else fold_ascii(term)
     # Spark's LIKE treats a backslash as its escape character, so double it.
-    pattern = F.concat(F.lit("%"), F.replace(fold_ascii(term), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    return fold_ascii(value).like(pattern)
+    pattern = F.concat(F.lit("%"), F.replace(t, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    wild = F.contains(t, F.lit("%")) | F.contains(t, F.lit("_"))
+    return F.when(wild, F.like(v, pattern)).otherwise(F.contains(v, t))
 
 
 def blank_to_null(c: Column) -> Column:

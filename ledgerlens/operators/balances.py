@@ -79,3 +79,21 @@ LATEST_BALANCE_SQL = """
 SELECT student_id, balance AS current_balance FROM card_txn
 QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY ts DESC, id DESC) = 1
 """
+
+
+def _recomputed_sql(src: str) -> str:
+    return f"""
+SELECT id, student_id, name, major, grade,
+       CAST(500.00 + SUM(CASE WHEN tx_type IN ('充值', '退款') THEN amount ELSE -amount END)
+            OVER (PARTITION BY student_id ORDER BY ts, id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS balance,
+       ts, amount, merchant_type, location, tx_type
+FROM {src}
+"""
+
+
+REBALANCE_LEDGER_SQL = _recomputed_sql("card_txn")
+MIGRATE_LEGACY_LEDGER_SQL = _recomputed_sql("""(
+SELECT id, student_id, name, major, grade, ts, amount, merchant_type, location, tx_type FROM legacy_txn
+UNION ALL
+SELECT id, student_id, name, major, grade, ts, amount, merchant_type, location, tx_type FROM card_txn)""")

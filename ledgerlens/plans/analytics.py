@@ -206,3 +206,48 @@ def report_summary(spark, folder):
 
 def cohort_report(spark, folder, field="major"):
     return reports.cohort_report(ledger(spark, folder), field)
+
+
+# --- searches ------------------------------------------------------------
+
+def _requests(spark, folder):
+    from ledgerlens.sources.tables import read_search_requests
+    return read_search_requests(spark, table_path(folder, "search_requests"))
+
+
+def _report_invalid(spark, folder) -> None:
+    """Write the requests refused for an unparseable date to the work folder."""
+    from ledgerlens.operators.search import invalid_requests
+    write_table(invalid_requests(_requests(spark, folder)), "invalid_requests")
+
+
+def search_attributes(spark, folder):
+    from ledgerlens.operators import search
+    return search.search_attributes(ledger(spark, folder), _requests(spark, folder))
+
+
+def filter_time_range(spark, folder):
+    from ledgerlens.operators import search
+    _report_invalid(spark, folder)
+    return search.filter_time_range(ledger(spark, folder), _requests(spark, folder))
+
+
+def search_records(spark, folder):
+    from ledgerlens.operators import search
+    _report_invalid(spark, folder)
+    return search.search_records(ledger(spark, folder), _requests(spark, folder))
+
+
+def sort_records(spark, folder, time_asc=False):
+    from ledgerlens.operators import search
+    return search.sort_records(ledger(spark, folder), time_asc)
+
+
+def cohort_slice(spark, folder, field="major", value="工程"):
+    from ledgerlens.operators import search
+    return search.cohort_slice(ledger(spark, folder), field, value)
+
+
+def report_per_search(spark, folder):
+    _report_invalid(spark, folder)
+    return reports.report_per_search(ledger(spark, folder), _requests(spark, folder))

@@ -31,13 +31,10 @@ SUMMARY_COLUMNS = [
     "large_count", "burst_count",
 ]
 
-_ZERO = {
-    "days": F.lit(0).cast("bigint"), "weeks": F.lit(0).cast("bigint"),
-    "students": F.lit(0).cast("bigint"), "count": F.lit(0).cast("bigint"),
-    "avg": F.lit(0.0), "peak_hour": F.lit(0), "weekend_avg": F.lit(0.0), "weekday_avg": F.lit(0.0),
-    "breakfast": F.lit(0).cast("bigint"), "lunch": F.lit(0).cast("bigint"),
-    "dinner": F.lit(0).cast("bigint"), "other": F.lit(0).cast("bigint"),
-    "large_count": F.lit(0).cast("bigint"), "burst_count": F.lit(0).cast("bigint"),
+_ZERO_TYPES = {
+    "days": "bigint", "weeks": "bigint", "students": "bigint", "count": "bigint", "avg": "double",
+    "peak_hour": "int", "weekend_avg": "double", "weekday_avg": "double", "breakfast": "bigint",
+    "lunch": "bigint", "dinner": "bigint", "other": "bigint", "large_count": "bigint", "burst_count": "bigint",
 }
 
 
@@ -91,7 +88,7 @@ def summary_figures(
         out = groups.select(*by).distinct() if groups is not None else overall.select(*by)
         for part in parts:
             out = out.join(part, by, "left")
-    fill = {c: F.coalesce(F.col(c), v) for c, v in _ZERO.items()}
+    fill = {c: F.coalesce(F.col(c), F.lit(0).cast(t)) for c, t in _ZERO_TYPES.items()}
     fill["total"] = F.coalesce(F.col("total"), money_lit("0"))
     fill["max"] = F.coalesce(F.col("max"), money_lit("0"))
     fill["top_locations"] = F.coalesce(
@@ -201,3 +198,16 @@ FROM o LEFT JOIN h {on} LEFT JOIN d {on} LEFT JOIN w {on} LEFT JOIN pk {on} LEFT
 
 REPORT_SUMMARY_SQL = _report_sql("card_txn")
 COHORT_REPORT_SQL = _report_sql("(SELECT *, major AS cohort FROM card_txn)", by="cohort")
+
+
+def report_per_search(ledger: DataFrame, requests: DataFrame, **params) -> DataFrame:
+    """The summary report on the rows of every valid saved search (searching first).
+
+    A request matching nothing gives zeros; requests with an unparseable date
+    give no row (see :func:`ledgerlens.operators.search.invalid_requests`).
+    """
+    from ledgerlens.operators.search import parse_requests, search_matches
+
+    rows = search_matches(ledger, requests).drop("q_time_asc")
+    valid = parse_requests(requests).where(F.col("valid")).select("request_id")
+    return summary_figures(rows, by=["request_id"], groups=valid, **params)

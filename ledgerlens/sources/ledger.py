@@ -53,3 +53,15 @@ def conform_schema(legacy: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     old = legacy.withColumn("balance", F.lit(0).cast(MONEY))
     return conform_ledger(old).unionByName(conform_ledger(ledger))
+
+
+LEDGER_SCAN_SQL = """
+SELECT id, student_id, name, major, grade, balance, ts, amount, merchant_type, location, tx_type FROM card_txn
+"""
+
+CONFORM_SCHEMA_SQL = """
+SELECT id, student_id, name, major, grade, CAST(0 AS DECIMAL(18,2)) AS balance, ts, amount, merchant_type,
+       location, tx_type FROM legacy_txn
+UNION ALL
+SELECT id, student_id, name, major, grade, balance, ts, amount, merchant_type, location, tx_type FROM card_txn
+"""
