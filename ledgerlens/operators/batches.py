@@ -17,6 +17,7 @@ from ledgerlens.config import LEDGER_COLUMNS
 from ledgerlens.functions.text import trim_unicode
 from ledgerlens.operators.changes import FIELDS, rebalance_cards, validate_records
 from ledgerlens.operators.ids import assign_ids
+from ledgerlens.session import ensure_checkpoint_dir
 
 def _order():
     return F.struct(F.col("batch_id"), F.col("change_id"))
@@ -29,7 +30,8 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
     outcome table has change_id, batch_id, outcome (applied, skipped or
     ignored) and reason.
     """
-    checked = validate_records(changes)
+    ensure_checkpoint_dir(ledger.sparkSession)
+    checked = validate_records(changes).checkpoint()
     valid = checked.where("valid")
     inserts = assign_ids(valid.where(F.col("id").isNull()).drop("id"),
                          [F.col("batch_id").asc(), F.col("change_id").asc()], high_water + 1)
@@ -40,7 +42,8 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
            .unionByName(valid.where(F.col("id").isNotNull())
                         .select("change_id", "batch_id", "id", F.lit("save").alias("kind"), *FIELDS))
            .unionByName(deletes.withColumn("kind", F.lit("delete")))
-           .withColumn("_o", _order()))
+           .withColumn("_o", _order())
+           .checkpoint())  # changes-sized; fixes the plan before it is used several times
 
     stored = ledger.select("id", F.col("student_id").alias("_old_card")).join(
         ops.select("id").distinct(), "id", "left_semi")
@@ -58,7 +61,7 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
             | ((F.col("kind") == "save") & (F.col("_o") > F.col("_start"))
                & (F.col("_end").isNull() | (F.col("_o") < F.col("_end"))))
             | ((F.col("kind") == "delete") & (F.col("_o") == F.col("_end"))))
-    acting = live.where(acts)
+    acting = live.where(acts).checkpoint()
 
     final = (acting.where(F.col("kind") != "delete")
              .groupBy("id").agg(F.max_by(F.struct(*FIELDS), F.col("_o")).alias("_f"),

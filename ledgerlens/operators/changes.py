@@ -17,6 +17,7 @@ from ledgerlens.functions.text import trim_unicode
 from ledgerlens.functions.timeparse import parse_timestamp
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.operators.ids import assign_ids, next_id
+from ledgerlens.session import ensure_checkpoint_dir
 
 FIELDS = [c for c in LEDGER_COLUMNS if c != "id"]
 TEXT = ["student_id", "name", "major", "grade", "merchant_type", "location", "tx_type"]
@@ -69,7 +70,9 @@ def _latest_updates(valid_saves: DataFrame, ledger: DataFrame) -> DataFrame:
     upd = (valid_saves.where(F.col("id").isNotNull())
            .groupBy("id").agg(F.max_by(F.struct(*FIELDS), F.col("change_id")).alias("_new"))
            .select("id", *[F.col("_new")[c].alias(c) for c in FIELDS]))
-    return upd.join(ledger.select("id", F.col("student_id").alias("_old_card")), "id", "inner")
+    # Changes-sized result used several times: checkpoint it to keep plans shallow.
+    ensure_checkpoint_dir(ledger.sparkSession)
+    return upd.join(ledger.select("id", F.col("student_id").alias("_old_card")), "id", "inner").checkpoint()
 
 
 def append_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
