@@ -3,8 +3,9 @@
 A window with ``orderBy`` and no ``partitionBy`` runs in one task.  Instead the
 rows are range-partitioned and sorted, each row gets its position inside its
 partition, and per-partition row counts (one small row per partition) give
-the offsets.  The sorted, numbered rows are checkpointed to the shared folder
-so the numbering is fixed before the offsets are applied.
+the offsets.  The sorted, numbered rows are written once as a Parquet table in
+the shared work folder, which fixes the numbering and cuts the lineage before
+the offsets are applied.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import job_path, run_id
 
 _LOCAL_MASK = (1 << 33) - 1
 
@@ -30,12 +31,14 @@ def global_rank(
     ``order`` must be a total order (end it with a unique column).  With
     ``group_cols`` the position restarts at 1 in every group.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
-    tagged = (ordered
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-              .checkpoint(eager=True))
+    numbered = (ordered
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
+    path = job_path(spark, "numbered", run_id())
+    numbered.write.mode("errorifexists").parquet(path)
+    tagged = spark.read.parquet(path)
 
     if not group_cols:
         sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
