@@ -8,6 +8,7 @@ hashes made by different tasks can be compared.
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 _U64 = np.uint64
 _WHITE = b" \t\n\v\f\r"
@@ -91,3 +92,19 @@ def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
         total += hashes[i:i + n]
         total *= _BASE
     return mix(total)
+
+
+def gram_hashes(body: bytes, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes; the text has at least that many."""
+    power, inverse = _powers(len(body))
+    total = np.empty(len(body) + 1, _U64)
+    total[0] = 0
+    np.add.accumulate(np.frombuffer(body, np.uint8) * power[:len(body)], out=total[1:])
+    hashes = total[size:] - total[:-size]
+    hashes *= inverse[:len(hashes)]
+    return mix(hashes)
+
+
+def string_hash(body: bytes) -> int:
+    """The signed 64-bit hash of one string."""
+    return xxh3_64_intdigest(body) - (1 << 63)
