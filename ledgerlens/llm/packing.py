@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read_table, texts, tokenizer_file
@@ -29,10 +29,9 @@ BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
 
-def rounded(length: Column) -> Column:
-    """The length rounded up to a multiple of the power of two that is at most 1/256 of it."""
-    step = F.shiftleft(F.lit(1).cast("long"), F.greatest(F.length(F.bin(length)) - 9, F.lit(0)))
-    return F.ceil(length / step).cast("long") * step
+# A length rounded up to a multiple of the power of two that is at most 1/256 of it.
+ROUNDED = "shiftleft(shiftright(n_tokens - 1, step) + 1, step)"
+STEP = "greatest(length(bin(n_tokens)) - 9, 0)"
 
 
 def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -80,7 +79,8 @@ def pack(lengths: DataFrame, buckets: int = BUCKETS, budget: int = TOKEN_BUDGET)
     """
     spark = lengths.sparkSession
     path = job_path(spark, "packing", run_id())
-    lengths.select("doc_id", "n_tokens", rounded(F.col("n_tokens")).alias("size")).write.parquet(f"{path}/lengths")
+    (lengths.select("doc_id", "n_tokens", F.expr(STEP).alias("step"))
+     .select("doc_id", "n_tokens", F.expr(ROUNDED).alias("size")).write.parquet(f"{path}/lengths"))
     sized = spark.read.parquet(f"{path}/lengths")
     histogram = sized.groupBy("size").count().orderBy("size").toPandas()
     bounds = best_bounds(histogram["size"].to_numpy(), histogram["count"].to_numpy(), buckets)
