@@ -62,7 +62,7 @@ def rebalance_cards(ledger: DataFrame, cards: DataFrame) -> DataFrame:
 
 def _inserts(valid_saves: DataFrame, start: int) -> DataFrame:
     new = valid_saves.where(F.col("id").isNull()).drop("id")
-    return assign_ids(new, [F.col("batch_id").asc(), F.col("change_id").asc()], start)
+    return assign_ids(new, [F.col("change_id").asc()], start)
 
 
 def _latest_updates(valid_saves: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 A search ANDs optional substring terms on student id, name, major and grade
 (see :func:`ledgerlens.functions.text.contains_term`) with optional date
 bounds; results are ordered by name, then time in the chosen direction, then
-id.  Many searches run in one job: the searches table is joined to the
-ledger with the search predicate as the join condition.  The searches side is
-broadcast only after its row count is checked; larger sets run in slices.
+id.  Many searches run in one job.  Terms are matched against the distinct
+holders (id, name, major and grade), which are far fewer than ledger rows, and
+the holders found are joined back to their rows, where the dates are applied.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from ledgerlens.functions.timeparse import parse_date_end, parse_date_start
 from ledgerlens.operators.ranking import global_rank
 
 TERM_FIELDS = ("student_id", "name", "major", "grade")
-MAX_BROADCAST_SEARCHES = 10_000
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -68,36 +67,36 @@ def time_condition() -> Column:
             & (F.col("q_end").isNull() | (ts <= F.col("q_end"))))
 
 
-def _join_searches(ledger: DataFrame, parsed: DataFrame, cond: Column) -> DataFrame:
-    n = parsed.count()
-    if n <= MAX_BROADCAST_SEARCHES:
-        return ledger.join(F.broadcast(parsed), cond, "inner")
-    slices = -(-n // MAX_BROADCAST_SEARCHES)
-    keyed = parsed.withColumn("_slice", F.pmod(F.xxhash64("request_id"), F.lit(slices)))
-    out = None
-    for s in range(slices):
-        part = ledger.join(F.broadcast(keyed.where(F.col("_slice") == s).drop("_slice")), cond, "inner")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _matching_holders(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each search with every distinct holder that has all of its terms."""
+    holders = fold_terms(ledger.select(*TERM_FIELDS).distinct())
+    return (holders.join(parsed, attribute_condition())
+            .select(*[F.col(c).alias(f"h_{c}") for c in TERM_FIELDS], *parsed.columns))
+
+
+def _rows_of_holders(ledger: DataFrame, found: DataFrame) -> DataFrame:
+    same = F.lit(True)
+    for c in TERM_FIELDS:
+        same = same & F.col(c).eqNullSafe(F.col(f"h_{c}"))
+    return ledger.join(found, same)
 
 
 def search_attributes(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, id) for rows matching every attribute term; dates ignored."""
-    parsed = parse_requests(requests)
-    rows = fold_terms(ledger.select("id", *TERM_FIELDS))
-    return _join_searches(rows, parsed, attribute_condition()).select("request_id", "id")
+    rows = ledger.select("id", *TERM_FIELDS)
+    return _rows_of_holders(rows, _matching_holders(rows, parse_requests(requests))).select("request_id", "id")
 
 
 def filter_time_range(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, id) for rows inside valid requests' inclusive bounds."""
-    parsed = parse_requests(requests).where(F.col("valid"))
-    return _join_searches(ledger.select("id", "ts"), parsed, time_condition()).select("request_id", "id")
+    parsed = parse_requests(requests).where(F.col("valid")).select("request_id", "valid", "q_start", "q_end")
+    return ledger.select("id", "ts").join(parsed, time_condition()).select("request_id", "id")
 
 
 def search_matches(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Ledger rows of every valid request (all ledger columns plus request_id, q_time_asc)."""
     parsed = parse_requests(requests).where(F.col("valid"))
-    joined = _join_searches(fold_terms(ledger), parsed, attribute_condition() & time_condition())
+    joined = _rows_of_holders(ledger, _matching_holders(ledger, parsed)).where(time_condition())
     return joined.select(*ledger.columns, "request_id", "q_time_asc")
 
 

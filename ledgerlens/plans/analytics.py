@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import alerts, balances, bursts, filters, habits, periods, screening, stats
+from ledgerlens.operators import alerts, audits, balances, bursts, filters, habits, periods, screening, stats
 from ledgerlens.plans import reports
 from ledgerlens.session import job_path, run_id
 from ledgerlens.sources.ledger import conform_schema, read_ledger, read_legacy
@@ -251,3 +251,21 @@ def cohort_slice(spark, folder, field="major", value="工程"):
 def report_per_search(spark, folder):
     _report_invalid(spark, folder)
     return reports.report_per_search(ledger(spark, folder), _requests(spark, folder))
+
+
+# --- audits --------------------------------------------------------------
+
+def duplicate_imports(spark, folder):
+    return write_table(audits.duplicate_imports(ledger(spark, folder)), "duplicate_imports")
+
+
+def stale_balances(spark, folder):
+    return audits.stale_balances(ledger(spark, folder))
+
+
+def burst_runs(spark, folder):
+    return audits.burst_runs(purchases(spark, folder))
+
+
+def ledger_cohort_trends(spark, folder):
+    return audits.cohort_trends(purchases(spark, folder))

@@ -28,7 +28,11 @@ from ledgerlens.sources.tables import (
 
 
 def _store(spark: SparkSession, job: str, folder: str) -> LedgerStore:
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    """The store of a job on the ledger in ``folder`` as its files stand; a changed ledger starts a new one."""
+    files = spark.read.parquet(table_path(folder, "card_txn")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
+    key = hashlib.sha1(f"{folder.rstrip('/')} {state}".encode()).hexdigest()[:16]
     return LedgerStore(spark, job_path(spark, job, key))
 
 
@@ -99,6 +103,8 @@ def apply_batches(store: LedgerStore, base: DataFrame, edits: DataFrame,
         new, outcome, top = apply_changes(current, edits.where(F.col("batch_id").isin(group)), high)
         attempt = run_id()
         outcome.write.parquet(store.side_path("outcomes", attempt))
+        counts = _batch_counts(store.spark.read.parquet(store.side_path("outcomes", attempt)))
+        counts.write.parquet(store.side_path("batch_reports", attempt))
         store.commit(new, top, batches=group, attempt=attempt)
         commits += 1
     cur = store.current()
@@ -107,9 +113,11 @@ def apply_batches(store: LedgerStore, base: DataFrame, edits: DataFrame,
 
 def batch_report(store: LedgerStore) -> DataFrame:
     """Per batch: how many changes applied, were skipped (invalid) or did nothing."""
-    spark = store.spark
-    paths = [store.side_path("outcomes", v.data_path.rsplit("/", 1)[1]) for v in store.history()]
-    outcomes = spark.read.parquet(*paths)
+    return store.spark.read.parquet(*[
+        store.side_path("batch_reports", v.data_path.rsplit("/", 1)[1]) for v in store.history() if v.batches])
+
+
+def _batch_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("batch_id").agg(
         F.count_if(F.col("outcome") == "applied").alias("applied"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
@@ -144,7 +152,7 @@ def csv_export_job(spark, folder):
 
 def export_picked_rows(spark, folder):
     ranked = csv_export.picked_export(ledger(spark, folder), _picks(spark, folder))
-    csv_export.write_picked_exports(ranked, job_path(spark, "picked_exports", run_id()))
+    csv_export.write_picked_exports(ranked, _picks(spark, folder), job_path(spark, "picked_exports", run_id()))
     return ranked
 
 
@@ -187,18 +195,26 @@ def import_into_store(store: LedgerStore, base: DataFrame, uploads: DataFrame) -
     parsed = spark.read.parquet(staging)
     csv_import.rejected_records(parsed).write.parquet(store.side_path("quarantine", attempt))
     csv_import.import_counts(waiting, parsed).write.parquet(store.side_path("counts", attempt))
-    names = [r[0] for r in parsed.select("file_name").distinct().collect()]
-    if not names:
+    if waiting.isEmpty():
         return current
+    waiting.select("file_name").write.parquet(store.side_path("files", attempt))
     high = max(cur.max_id if cur else 0, ids.next_id(current) - 1)
     accepted = parsed.where(F.col("usable") & F.col("reason").isNull())
     numbered = ids.assign_ids(accepted, ids.upload_order(), high + 1)
     top = numbered.agg(F.max("id")).first()[0] or high
     new = current.unionByName(numbered.select(*LEDGER_COLUMNS))
-    store.commit(new, top, files=names, attempt=attempt)
+    store.commit(new, top, imports=True, attempt=attempt)
     return store.read(store.current())
 
 
 def import_uploads(spark, folder):
     store = _store(spark, "import_uploads", folder)
     return import_into_store(store, ledger(spark, folder), _uploads(spark, folder))
+
+
+def maintain_ledger(spark, folder):
+    """Import all waiting uploads, then apply all edit batches to the same ledger, imported rows included."""
+    store = _store(spark, "maintain_ledger", folder)
+    base = ledger(spark, folder)
+    import_into_store(store, base, _uploads(spark, folder))
+    return apply_batches(store, base, _changes(spark, folder))

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import (
-    BURST_MIN_COUNT, BURST_WINDOW_MINUTES, LARGE_THRESHOLD, PEAK_HOURS_K, TOP_LOCATIONS_K,
+    BURST_MIN_COUNT, BURST_WINDOW_MINUTES, LARGE_THRESHOLD, TOP_LOCATIONS_K,
 )
-from ledgerlens.functions.dates import day_text
 from ledgerlens.functions.money import mean_double, money_lit, money_sum_or_zero
 from ledgerlens.operators.filters import purchases_only
 from ledgerlens.operators.habits import meal_count_columns, peak_hours, top_locations, weekend_columns

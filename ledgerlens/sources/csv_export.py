@@ -60,10 +60,10 @@ def write_csv_export(ranked: DataFrame, path: str) -> None:
            .write.mode("errorifexists").option("lineSep", "\r\n").text(path))
 
 
-def write_picked_exports(ranked: DataFrame, path: str) -> None:
-    """Write one export per ``pick_list`` under ``path``/pick_list=N."""
+def write_picked_exports(ranked: DataFrame, picks: DataFrame, path: str) -> None:
+    """Write one export per list of ``picks`` under ``path``/pick_list=N; a list without rows has the header alone."""
     spark = ranked.sparkSession
-    lists = ranked.select("pick_list").distinct()
+    lists = picks.select("pick_list").distinct()
     header = lists.select("pick_list", F.lit(0).cast("bigint").alias("rank"),
                           F.lit(BOM + ",".join(EXPORT_COLUMNS)).alias("value"))
     lines = ranked.select("pick_list", "rank", csv_line().alias("value"))

@@ -35,12 +35,15 @@ def _make_csv_records():
     """Build the record splitter; defined locally so Spark ships it by value to workers."""
     import csv
     import io
+    import sys
 
     def split(body):
         if body is None:
             return []
         if body.startswith("\ufeff"):
             body = body[1:]
+        # An unclosed quote makes one field of the rest of the file, however long.
+        csv.field_size_limit(sys.maxsize)
         return [rec for rec in csv.reader(io.StringIO(body, newline="")) if rec]
 
     def csv_records(bodies: pd.Series) -> pd.Series:
@@ -68,27 +71,26 @@ def parse_uploads(files: DataFrame) -> DataFrame:
         usable = usable & F.array_contains(F.col("_header"), F.lit(c))
     recs = recs.withColumn("usable", usable).withColumn("_has_balance", F.array_contains(F.col("_header"), "balance"))
 
-    unusable = recs.where(~F.col("usable")).select(
-        "file_name", "uploaded_at", "usable", F.lit(0).alias("record_no"),
-        F.array().cast("array<string>").alias("fields"), F.lit("missing_column").alias("reason"))
-
-    data = recs.where(F.col("usable")).select(
-        "file_name", "uploaded_at", "usable", "_header", "_has_balance",
-        F.posexplode(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_pos", "fields"))
+    # An unusable file stands as one record without fields.
+    records = F.when(F.col("usable"), F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
+                     ).otherwise(F.array(F.array().cast("array<string>")))
+    data = recs.select("file_name", "uploaded_at", "usable", "_header", "_has_balance",
+                       F.posexplode(records).alias("_pos", "fields"))
     bal_text = trim_unicode(_field("balance"))
     balance = F.when(F.col("_has_balance"), parse_money(bal_text)).otherwise(money_lit("0"))
     amount = parse_money(trim_unicode(_field("amount")))
     ts = parse_timestamp(_field("timestamp"))
-    reason = (F.when(F.size("fields") != F.size("_header"), F.lit("field_count"))
+    reason = (F.when(~F.col("usable"), F.lit("missing_column"))
+               .when(F.size("fields") != F.size("_header"), F.lit("field_count"))
                .when(balance.isNull(), F.lit("bad_balance"))
                .when(amount.isNull(), F.lit("bad_amount"))
                .when(ts.isNull(), F.lit("bad_timestamp")))
-    parsed = data.select(
-        "file_name", "uploaded_at", "usable", (F.col("_pos") + 1).cast("int").alias("record_no"), "fields",
+    return data.select(
+        "file_name", "uploaded_at", "usable",
+        F.when(F.col("usable"), F.col("_pos") + 1).otherwise(0).cast("int").alias("record_no"), "fields",
         reason.alias("reason"),
         *[_field(c).alias(c) for c in TEXT_FIELDS],
         balance.cast(MONEY).alias("balance"), ts.alias("ts"), amount.cast(MONEY).alias("amount"))
-    return parsed.unionByName(unusable, allowMissingColumns=True)
 
 
 IMPORT_COLUMNS = ["file_name", "record_no", "student_id", "name", "major", "grade", "balance", "ts",

@@ -5,7 +5,8 @@ never overwrites the version being read.  A version becomes visible only
 when its commit record is written, after its data: a job stopped before the
 commit leaves an unreferenced data folder and the previous version stays
 current.  Commit records carry what a rerun needs to resume: the highest id
-ever issued, the imported file names and the applied change batches.
+ever issued, whether files were imported (their names lie in a table beside
+it) and the applied change batches.
 
 Layout under ``root``::
 
@@ -28,7 +29,7 @@ from ledgerlens.sources.ledger import conform_ledger
 COMMIT_SCHEMA = T.StructType([
     T.StructField("data_path", T.StringType()),
     T.StructField("max_id", T.LongType()),
-    T.StructField("files", T.ArrayType(T.StringType())),
+    T.StructField("imports", T.BooleanType()),
     T.StructField("batches", T.ArrayType(T.LongType())),
 ])
 
@@ -38,7 +39,7 @@ class Version:
     number: int
     data_path: str | None
     max_id: int | None
-    files: list[str] = field(default_factory=list)
+    imports: bool = False
     batches: list[int] = field(default_factory=list)
 
 
@@ -61,8 +62,7 @@ class LedgerStore:
         if commits is None:
             return []
         rows = commits.orderBy("version").collect()
-        return [Version(r["version"], r["data_path"], r["max_id"], list(r["files"] or []),
-                        list(r["batches"] or [])) for r in rows]
+        return [Version(r["version"], r["data_path"], r["max_id"], bool(r["imports"]), list(r["batches"] or [])) for r in rows]
 
     def current(self) -> Version | None:
         h = self.history()
@@ -70,10 +70,10 @@ class LedgerStore:
 
     def imported_files(self) -> DataFrame:
         """Names of every file recorded as imported by a committed version."""
-        commits = self._commits()
-        if commits is None:
+        paths = [self.side_path("files", v.data_path.rsplit("/", 1)[1]) for v in self.history() if v.imports]
+        if not paths:
             return self.spark.createDataFrame([], "file_name string")
-        return commits.select(F.explode("files").alias("file_name")).distinct()
+        return self.spark.read.schema("file_name string").parquet(*paths)
 
     def applied_batches(self) -> set[int]:
         return {b for v in self.history() for b in v.batches}
@@ -85,7 +85,7 @@ class LedgerStore:
         """Folder for a side table (rejects, counts, reports) of one write attempt."""
         return f"{self.root}/{kind}/{attempt}"
 
-    def commit(self, ledger: DataFrame, max_id: int | None, files=(), batches=(),
+    def commit(self, ledger: DataFrame, max_id: int | None, imports: bool = False, batches=(),
                attempt: str | None = None) -> Version:
         """Write ``ledger`` as the next version and commit it."""
         prev = self.current()
@@ -93,6 +93,6 @@ class LedgerStore:
         data_path = f"{self.root}/data/{attempt or run_id()}"
         conform_ledger(ledger).write.mode("errorifexists").parquet(data_path)
         record = self.spark.createDataFrame(
-            [(data_path, max_id, list(files), [int(b) for b in batches])], COMMIT_SCHEMA)
+            [(data_path, max_id, imports, [int(b) for b in batches])], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/version={number}")
-        return Version(number, data_path, max_id, list(files), list(batches))
+        return Version(number, data_path, max_id, imports, list(batches))

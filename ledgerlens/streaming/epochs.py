@@ -22,7 +22,8 @@ class EpochLog:
         self.root = root.rstrip("/")
 
     def begin(self) -> str:
-        return run_id()
+        # The letter keeps a name of digits from being read as a number.
+        return f"a{run_id()}"
 
     def write(self, df: DataFrame, kind: str, epoch: int, attempt: str) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{kind}/epoch={epoch}/attempt={attempt}")
@@ -33,10 +34,10 @@ class EpochLog:
 
     def _markers(self) -> DataFrame | None:
         try:
-            done = self.spark.read.parquet(f"{self.root}/_done")
+            done = self.spark.read.schema("epoch int, attempt string").parquet(f"{self.root}/_done")
         except AnalysisException:
             return None
-        return done.groupBy("epoch").agg(F.min(F.col("attempt").cast("string")).alias("attempt"))
+        return done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
     def read(self, kind: str, schema: str, before: int | None = None) -> DataFrame:
         """Rows of ``kind`` from committed epochs (below ``before``), with column epoch."""

@@ -25,7 +25,6 @@ from ledgerlens.operators import ids
 from ledgerlens.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, burst_alerts, large_purchases
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.sources import csv_import
-from ledgerlens.sources.ledger import LEDGER_DDL
 from ledgerlens.streaming.epochs import EpochLog
 
 ROW_DDL = "id bigint, student_id string, ts timestamp_ntz, amount decimal(18,2), tx_type string"
@@ -190,5 +189,3 @@ def stream_import_uploads(uploads: DataFrame, root: str, first_id: int) -> None:
 def imported_rows_result(spark: SparkSession, root: str) -> DataFrame:
     return EpochLog(spark, root).read("rows", IMPORTED_DDL).drop("epoch")
 
-
-LEDGER_STREAM_DDL = LEDGER_DDL
