@@ -24,7 +24,9 @@ from ledgerlens.llm.tables import read_table, texts
 from ledgerlens.llm.words import shingles, token_hashes, word_hashes
 
 BINS = 1 << 15
-MIN_SCORE = -0.35
+MIN_SCORE = -0.3
+# N-grams that each bin is taken to have beforehand, as many as the corpus lets expect, so rare bins say little.
+PRIOR = 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # The model of trusted text is fitted on at most this many trusted documents.
@@ -96,10 +98,10 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> np.ndarray:
               .groupBy("bin").agg(F.sum("n_all").alias("n_all"), F.sum("n_trusted").alias("n_trusted")).toPandas())
     if not counts["n_trusted"].sum():
         return np.zeros(BINS)
-    table = np.full((2, BINS), 0.5)
-    table[:, counts["bin"]] += counts[["n_all", "n_trusted"]].to_numpy().T
-    shares = np.log(table / table.sum(axis=1, keepdims=True))
-    return shares[1] - shares[0]
+    everything, good = np.zeros((2, BINS))
+    everything[counts["bin"]], good[counts["bin"]] = counts["n_all"], counts["n_trusted"]
+    expected = everything * good.sum() / everything.sum()
+    return np.log((good + PRIOR) / (expected + PRIOR))
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
