@@ -13,7 +13,8 @@ would need a suffix array of the whole corpus in one place.  Instead:
    suffixes that agree on LENGTH bytes are compared by document.
 3. The spans found are cut from each text.
 
-Tasks settle what repeats inside their own share first and pass on one
+A document whose whole text an earlier one has goes altogether and takes no
+further part.  Tasks settle what repeats inside their own share first and pass on one
 document per anchor or stretch, so a passage found everywhere stays small.
 An anchor in very many documents is filed by whole strings instead, which
 spreads the differing text around such a passage over all tasks.
@@ -67,6 +68,11 @@ def _by_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The low half of anchor hashes, which is what travels; a chance match only costs a comparison."""
+    return hashes.astype(np.uint32)
+
+
 def _runs(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, and the end."""
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
@@ -83,7 +89,7 @@ def _per_document(hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, b
     hashes, docs = hashes[order], docs[order]
     edges = _runs(docs) if len(docs) else np.zeros(1, np.int64)
     for a, b in zip(edges[:-1], edges[1:]):
-        yield int(docs[a]), hashes[a:b].tobytes()
+        yield int(docs[a]), _short(hashes[a:b]).tobytes()
 
 
 def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
@@ -102,7 +108,7 @@ def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
         for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if b > a:
                 part = first[a:b]
-                rows.append((r, None, hash_[part].tobytes(), doc[part].tobytes(), counts[a:b].tobytes()))
+                rows.append((r, None, _short(hash_[part]).tobytes(), doc[part].tobytes(), counts[a:b].tobytes()))
         made = pd.DataFrame(rows, columns=columns)
         return made.astype({"doc_id": "Int64"})
 
@@ -126,7 +132,7 @@ def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
         rows = list(zip(group["doc_id"][done], group["anchors"][done]))
         rest = group[~done]
         if len(rest):
-            hash_ = np.frombuffer(b"".join(rest["anchors"]), np.uint64)
+            hash_ = np.frombuffer(b"".join(rest["anchors"]), np.uint32)
             doc = np.frombuffer(b"".join(rest["docs"]), np.int64)
             counts = np.frombuffer(b"".join(rest["counts"]), np.int32)
             order = np.lexsort((doc, hash_))
@@ -201,16 +207,26 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack((spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]))
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, size): documents of LENGTH bytes or more whose text an earlier document has, with their bytes."""
+    keyed = docs.select("doc_id", F.octet_length("text").alias("size"), F.md5("text").alias("key")).where(
+        f"size >= {LENGTH}")
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return keyed.join(first.where("first <> last"), "key").where("doc_id <> first").select("doc_id", "size").distinct()
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): byte spans of each document that earlier documents hold; several rows per document."""
     spark = docs.sparkSession
     ranges = 4 * shuffle_partitions(spark)
     path = job_path(spark, "repeated_text", run_id())
-    shared_anchors(docs, ranges).write.parquet(path)
-    shared = spark.read.schema("doc_id long, anchors binary").parquet(path)
+    shared_anchors(docs, ranges).write.parquet(f"{path}/anchors")
+    shared = spark.read.schema("doc_id long, anchors binary").parquet(f"{path}/anchors")
     # At most 64 anchors per range.
-    common = np.unique(np.frombuffer(b"".join(r.anchors for r in shared.where("doc_id is null").collect()), np.uint64))
-    wanted = shared.where("doc_id is not null").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    common = np.unique(np.frombuffer(b"".join(r.anchors for r in shared.where("doc_id is null").collect()), np.uint32))
+    whole_copies(texts(docs)).write.parquet(f"{path}/copies")
+    copies = spark.read.schema("doc_id long, size int").parquet(f"{path}/copies")
+    wanted = shared.where("doc_id is not null").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
     columns = ["range", "doc_id", "anchor", "content", "spans"]
 
     def settle(held: _Stretches) -> pd.DataFrame:
@@ -228,10 +244,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"]):
                 body = text.encode()
                 hashes, first, ends = stretches(body)
-                known = np.frombuffer(b"".join(anchors), np.uint64)
-                used = np.isin(hashes, known)
+                known = np.frombuffer(b"".join(anchors), np.uint32)
+                used = np.isin(_short(hashes), known)
                 hashes, first, ends = hashes[used], first[used], ends[used]
-                very = np.isin(hashes, common)
+                very = np.isin(_short(hashes), common)
                 for anchor, a, b, whole in zip(hashes.view(np.int64).tolist(), first.tolist(), ends.tolist(), ~very):
                     if whole:
                         held.add(anchor, body[a:b], doc_id, [a])
@@ -255,9 +271,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         held.compare()
         return pd.DataFrame(rows + list(held.spans()), columns=["doc_id", "spans"])
 
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "spans": [np.array([0, size], np.int64).tobytes() for size in batch["size"]]})
+
     return (texts(docs).join(wanted, "doc_id")
             .mapInPandas(cut, "range long, doc_id long, anchor long, content binary, spans binary")
-            .groupBy("range").applyInPandas(meet, "doc_id long, spans binary"))
+            .groupBy("range").applyInPandas(meet, "doc_id long, spans binary")
+            .union(copies.mapInPandas(whole, "doc_id long, spans binary")))
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
