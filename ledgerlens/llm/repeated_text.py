@@ -41,8 +41,9 @@ from ledgerlens.session import job_path, run_id, shuffle_partitions
 
 LENGTH = 50
 GRAM = 16
-# Bytes of text whose anchors or stretches a task settles together.
+# Bytes of text whose anchors a task settles together, and bytes of stretches, which take more memory each.
 SHARE_BYTES = 16 << 20
+STRETCH_BYTES = 6 << 20
 
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -256,7 +257,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                             string = body[s:s + LENGTH]
                             held.add(string_hash(string), string, doc_id, [s])
                 size += int((ends - first).sum())
-                if size >= SHARE_BYTES:
+                if size >= STRETCH_BYTES:
                     yield settle(held)
                     held, size = _Stretches(), 0
         yield settle(held)
