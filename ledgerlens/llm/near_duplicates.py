@@ -11,10 +11,11 @@ are linked when the share of common shingles reaches ``percent``.
 2. Each bucket is a star: every member is held against its smallest id only,
    on the full sets.  A large star is split over many tasks.
 3. A member that failed against its hub might still match another member of
-   that bucket.  It is held against those of other components whose size and
-   bit sketch allow a link, so no link inside a bucket is lost.
+   that bucket.  The failed members of a hub form blocks of bounded size, and
+   its other members pass by each block, so no link inside a bucket is lost and
+   no pair is ever a row.
 
-Bands miss a pair at the limit about once in ten million.  A null text, or
+Bands miss a pair at the limit less than once in a million.  A null text, or
 one without words, has an empty set and is linked with nothing.  Repeated rows
 fall into one component.
 """
@@ -35,9 +36,9 @@ from ledgerlens.llm.tables import read_table, texts
 from ledgerlens.llm.words import mix, shingles, word_hashes
 from ledgerlens.session import job_path, run_id, shuffle_partitions
 
-# Sketch bits in which linked documents may differ; smaller sets vary too much to be judged by them.
-MAX_DIFFERENT_BITS = 40
-MIN_SKETCHED = 64
+# Shingles that a block of failed members holds, and that pass by it in one task.
+BLOCK_SHINGLES = 200_000
+PASSING_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class NearDuplicates:
     """What counts as a near duplicate, and how finely candidates are sought."""
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 32
-    rows: int = 4
+    bands: int = 36
+    rows: int = 5
 
     def shingle_set(self, text: str) -> np.ndarray:
         """The sorted distinct shingle hashes of a text."""
@@ -72,7 +73,7 @@ def bin_minima(hashes: np.ndarray, orders: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, kind: NearDuplicates) -> DataFrame:
-    """Per document: set size, set digest, one key per band and a 128-bit sketch."""
+    """Per document: set size, set digest and one key per band."""
     bins = kind.bands * kind.rows
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,19 +83,17 @@ def _sketches(docs: DataFrame, kind: NearDuplicates) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 hashes = kind.shingle_set(text)
                 if not len(hashes):
-                    rows.append((doc_id, 0, None, [], 0, 0))
+                    rows.append((doc_id, 0, None, []))
                     continue
                 minima = bin_minima(hashes, orders)
                 keys = np.arange(1, kind.bands + 1, dtype=np.uint64)
                 for column in minima.reshape(kind.bands, kind.rows).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
-                bits = np.packbits((mix(minima) & np.uint64(1)).astype(np.uint8))[:16].view("<i8")
                 rows.append((doc_id, len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(),
-                             keys.view(np.int64), int(bits[0]), int(bits[1])))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "bits1", "bits2"])
+                             keys.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
 
-    return texts(docs).mapInPandas(
-        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits1 long, bits2 long")
+    return texts(docs).mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, kind: NearDuplicates) -> DataFrame:
@@ -123,6 +122,75 @@ def _links(pairs: DataFrame, docs: DataFrame, kind: NearDuplicates) -> DataFrame
     return met.mapInPandas(compare, "a long, b long")
 
 
+class _Block:
+    """Shingle sets held together, so that another set meets all of them at once."""
+
+    def __init__(self):
+        self.docs, self.components, self.sets, self.hashes = [], [], [], None
+
+    def add(self, doc: int, component: int, found: np.ndarray) -> None:
+        self.docs.append(doc)
+        self.components.append(component)
+        self.sets.append(found)
+
+    def linked(self, component: int, found: np.ndarray, percent: int) -> list[int]:
+        """One held document of each other component that has a link to the set ``found``."""
+        if self.hashes is None:
+            self.sizes = np.array([len(held) for held in self.sets])
+            hashes, owners = np.concatenate(self.sets), np.repeat(np.arange(len(self.sets)), self.sizes)
+            order = np.argsort(hashes, kind="stable")
+            self.hashes, self.owners, self.of = hashes[order], owners[order], np.array(self.components)
+        first = np.searchsorted(self.hashes, found)
+        counts = np.searchsorted(self.hashes, found, side="right") - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(self.owners[places], minlength=len(self.sets))
+        near = np.flatnonzero((100 * common >= percent * (self.sizes + len(found) - common)) & (self.of != component))
+        return [self.docs[near[i]] for i in np.unique(self.of[near], return_index=True)[1]]
+
+
+def _links_past_hubs(stars: DataFrame, docs: DataFrame, kind: NearDuplicates) -> DataFrame:
+    """Links between members of a bucket that the links to its hub left in different components.
+
+    ``stars`` has bucket, hub, node, component and n_shingles.
+    """
+    parts = shuffle_partitions(docs.sparkSession)
+    homes = stars.where("node = hub").select("hub", F.col("component").alias("home")).distinct()
+    others = stars.where("node <> hub")
+    mixed = (others.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least <> most").select("bucket"))
+    members = (others.join(mixed, "bucket").select("hub", "node", "component", "n_shingles").distinct()
+               .join(homes, "hub").withColumn("failed", F.expr("component <> home")))
+    sizes = members.groupBy("hub").agg(
+        F.ceil(F.sum(F.expr("if(failed, n_shingles, 0)")) / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(F.sum("n_shingles") / PASSING_SHINGLES).alias("shares")).where("blocks > 0")
+    dealt = members.join(sizes, "hub").withColumn("deal", F.xxhash64("node"))
+    held = dealt.where("failed").selectExpr(
+        "node doc_id", "component", "hub", "pmod(deal, blocks) block", "explode(sequence(0, shares - 1)) share",
+        "false passing")
+    passing = dealt.selectExpr(
+        "node doc_id", "component", "hub", "explode(sequence(0, blocks - 1)) block", "pmod(deal, shares) share",
+        "true passing")
+    group = ["hub", "block", "share"]
+    met = (held.union(passing).join(texts(docs), "doc_id").repartition(parts, *group)
+           .sortWithinPartitions(*group, "passing"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, block = None, _Block()
+        for batch in batches:
+            found = []
+            for *key, doc, component, passes, text in zip(*(batch[c] for c in (
+                    *group, "doc_id", "component", "passing", "text"))):
+                if key != at:
+                    at, block = key, _Block()
+                if not passes:
+                    block.add(doc, component, kind.shingle_set(text))
+                elif block.docs:
+                    found += [(doc, other) for other in block.linked(component, kind.shingle_set(text), kind.percent)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return met.mapInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, kind: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id reachable by links) and kept."""
     spark = docs.sparkSession
@@ -136,28 +204,15 @@ def near_duplicate_groups(docs: DataFrame, kind: NearDuplicates = NearDuplicates
     first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     nodes = (sets.join(first.withColumnRenamed("set_key", "k"),
                        (F.col("set_key") == F.col("k")) & (F.col("doc_id") == F.col("node")))
-             .select("node", "n_shingles", "bits1", "bits2", F.explode("bands").alias("bucket")))
+             .select("node", "n_shingles", F.explode("bands").alias("bucket")))
     shared = nodes.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     members = written(nodes.join(shared.drop("last"), "bucket"), "members")
 
     tried = members.where("node <> hub").select(F.col("node").alias("doc"), "hub").distinct()
     links = written(_links(tried, docs, kind), "star_links")
-    joined = written(components(links), "star_components")
-
-    placed = (members.join(joined.withColumnRenamed("id", "node"), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    homes = (members.select("hub").distinct().join(joined.withColumnRenamed("id", "hub"), "hub", "left")
-             .select("hub", F.coalesce("component", "hub").alias("home")))
-    placed = written(placed.join(homes, "hub").withColumn("failed", F.expr("component <> home")), "placed")
-    failed = placed.where("failed").select(
-        "bucket", F.col("node").alias("f"), F.col("n_shingles").alias("fn"), F.col("bits1").alias("f1"),
-        F.col("bits2").alias("f2"), F.col("component").alias("fc"))
-    left = failed.join(placed.where("node <> hub"), "bucket").where(
-        f"""component <> fc and (not failed or node < f)
-            and {kind.percent} * greatest(n_shingles, fn) <= 100 * least(n_shingles, fn)
-            and (least(n_shingles, fn) < {MIN_SKETCHED}
-                 or bit_count(bits1 ^ f1) + bit_count(bits2 ^ f2) <= {MAX_DIFFERENT_BITS})""")
-    more = _links(left.select(F.col("node").alias("doc"), F.col("f").alias("hub")).distinct(), docs, kind)
+    stars = written(members.join(components(links).withColumnRenamed("id", "node"), "node", "left")
+                    .withColumn("component", F.coalesce("component", "node")), "stars")
+    more = written(_links_past_hubs(stars, docs, kind), "more_links")
     groups = components(links.union(more))
 
     named = first.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
