@@ -9,7 +9,12 @@ then expands from the anchor and checks what it finds:
 * card: 13 to 19 digits, singly spaced or hyphenated, that pass the Luhn test;
 * phone: a plus sign and 9 to 15 digits;
 * login: user name and password before the host of a URL;
-* secret: the value after a cue word and ``=`` or ``:``, of 16 characters or more with a digit.
+* secret: the value after a cue word and ``=`` or ``:``.  After a cue for keys and tokens it has 16 characters or more
+  with a digit.  After one for passwords it is what stands in quotes, or else a run without white space that has a
+  digit or a sign that prose does not use within words;
+* account: an IBAN, of its country's length and with valid check digits, in one piece or in groups.
+
+Cue words count in any case, and their parts may be joined by nothing, a space, ``_`` or ``-``.
 
 Finds of one kind never overlap; the leftmost wins, and one that fails its
 check is dropped without a second try.  A null or empty text holds nothing.
@@ -29,9 +34,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read_table, texts
 
-KINDS = ("email", "ip", "card", "phone", "login", "secret")
+KINDS = ("email", "ip", "card", "phone", "login", "secret", "account")
 BASE_KINDS = KINDS[:4]
-CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key")
+KEY_CUES = ("secret", "token", "api key", "access key", "secret key", "private key", "account key", "encryption key")
+PASSWORD_CUES = ("password", "passwd", "pass word", "pass phrase", "pass code", "pwd")
+
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country[:2]: int(country[2:]) for country in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24
+    FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32
+    LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24
+    RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30""".split()}
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,6 +54,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/?#:@]+:[^\s/?#@]+)@")
 _SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""")
+_PASSWORD = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(?!""|'')(?:
+                               "((?:[^"\\\r\n]|\\.){1,128})"
+                               |'((?:[^'\\\r\n]|\\.){1,128})'
+                               |["']?(?=\S{0,63}[0-9!@#$%^&*+?~])(\S{3,}[^\s.,;:"'])
+                           )""", re.X)
+_IBANS = {country: re.compile(f"[A-Za-z]{{2}}[0-9]{{2}}(?:[ -]?[A-Za-z0-9]){{{n - 4}}}(?![A-Za-z0-9])")
+          for country, n in IBAN_LENGTHS.items()}
 
 Span = tuple[int, int, int]
 
@@ -52,9 +72,10 @@ def _anchors() -> ahocorasick.Automaton:
         automaton.add_word(sign, "digit")
     for sign, anchor in (("@", "at"), ("+", "plus"), ("://", "scheme")):
         automaton.add_word(sign, anchor)
-    for cue in CUES:
-        for written in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(written, "cue")
+    for cues, anchor in ((KEY_CUES, "key"), (PASSWORD_CUES, "password")):
+        for cue in cues:
+            for joint in ("", " ", "_", "-"):
+                automaton.add_word(cue.replace(" ", joint), anchor)
     automaton.make_automaton()
     return automaton
 
@@ -64,6 +85,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(doubled) + sum(int(d) for d in digits[-1::-2])) % 10 == 0
 
 
+def is_iban(account: str) -> bool:
+    """Whether the check digits of an IBAN without spaces are right."""
+    return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
 def _local_start(text: str, at: int, least: int) -> int:
     """Where the run of local-part characters before ``at`` begins, not before ``least``."""
     start = at
@@ -76,15 +102,21 @@ def find_personal_data(text: str) -> list[Span]:
     """(kind's place in KINDS, start, end) of every find, by kind and start."""
     found: list[Span] = []
     after = [0] * len(KINDS)  # where the last match of each kind ended
-    email, ip, card, phone, login, secret = range(len(KINDS))
+    email, ip, card, phone, login, secret, account = range(len(KINDS))
 
     def add(kind: int, start: int, end: int, valid: bool) -> None:
         after[kind] = end
         if valid:
             found.append((kind, start, end))
 
-    for last, anchor in _anchors().iter(text):
+    # Of all letters only this one gets longer in lower case, which would shift the places.
+    for last, anchor in _anchors().iter(text.replace("\u0130", "I").lower()):
         if anchor == "digit":
+            if last > 1 and text[last - 1] > "9" and (iban := _IBANS.get(text[last - 2:last].upper())):
+                if last - 2 >= after[account] and not (last > 2 and text[last - 3].isalnum()):
+                    if match := iban.match(text, last - 2):
+                        valid = is_iban(match[0].replace(" ", "").replace("-", ""))
+                        add(account, last - 2, match.end() if valid else last, valid)
             if last >= after[ip] and (last == after[ip] or not "0" <= text[last - 1] <= "9"):
                 if match := _IP.match(text, last):
                     add(ip, last, match.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in match.groups()))
@@ -101,7 +133,12 @@ def find_personal_data(text: str) -> list[Span]:
         elif anchor == "scheme":
             if match := _LOGIN.match(text, last - 2):
                 add(login, *match.span(1), True)
-        elif last >= after[secret] and (match := _SECRET.match(text, last + 1)):
+        elif last < after[secret]:
+            continue
+        elif anchor == "password":
+            if match := _PASSWORD.match(text, last + 1):
+                add(secret, *match.span(match.lastindex), True)
+        elif match := _SECRET.match(text, last + 1):
             if _DIGITS.search(match[1]):
                 add(secret, *match.span(1), True)
     return sorted(found)
