@@ -11,6 +11,8 @@ INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins
                       span strike strong sub sup time tt u var wbr""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
+# All that may stand in a head; anything else ends it, as pages may leave out </head> and <body>.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag that also ends an open element of the same group, up to the nearest of the containers.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -56,7 +58,13 @@ class _Blocks:
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.pieces.append(" ")
             return
@@ -93,6 +101,8 @@ class _Blocks:
                 break
 
     def text(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self._end_head()
         if not self.unseen:
             data = unescape(data)
             self.pieces.append(data)
