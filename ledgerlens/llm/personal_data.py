@@ -119,7 +119,8 @@ def find_personal_data(text: str) -> list[Span]:
                         add(account, last - 2, match.end() if valid else last, valid)
             if last >= after[ip] and (last == after[ip] or not "0" <= text[last - 1] <= "9"):
                 if match := _IP.match(text, last):
-                    add(ip, last, match.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in match.groups()))
+                    parts = [part.lstrip("0") or "0" for part in match.groups()]
+                    add(ip, last, match.end(), all(len(part) < 4 and int(part) < 256 for part in parts))
             if last >= after[card] and (match := _CARD.match(text, last)):
                 digits = "".join(_DIGITS.findall(match[0]))
                 add(card, last, match.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
