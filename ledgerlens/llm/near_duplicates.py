@@ -223,9 +223,19 @@ def near_duplicate_groups(docs: DataFrame, kind: NearDuplicates = NearDuplicates
 
 
 def keep_one_of_each_group(docs: DataFrame, kind: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """The documents, all columns, without those that are near copies of a smaller doc_id's group."""
-    copies = near_duplicate_groups(docs, kind).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents, all columns, without those that are near copies of a smaller doc_id's group.
+
+    Of rows with the same doc_id and text, the one with the least values in the other columns, in their order, stays.
+    """
+    groups = near_duplicate_groups(docs, kind)
+    kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Most tables have none, and are spared another pass over the texts.
+    if repeated.isEmpty():
+        return kept
+    least = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text")
+             .agg(F.min(F.struct(*docs.columns)).alias("least")).select("least.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(least)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
