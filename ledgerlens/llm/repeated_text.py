@@ -8,16 +8,16 @@ would need a suffix array of the whole corpus in one place.  Instead:
    smallest hash.  Equal strings have equal anchors.  Only anchors that occur
    in two documents or more matter from here on.
 2. Neighbouring strings with one anchor form a *stretch* of text.  Stretches
-   meet by anchor.  Where two are alike, the one in the later document goes.
-   Stretches that share an anchor but differ have their suffixes sorted, and
-   suffixes that agree on LENGTH bytes are compared by document.
+   meet by anchor.  Of stretches that are the same throughout, all but that of
+   the first document go.  The suffixes of the others are sorted, and those
+   that agree on LENGTH bytes are compared by document.
 3. The spans found are cut from each text.
 
-A document whose whole text an earlier one has goes altogether and takes no
-further part.  Tasks settle what repeats inside their own share first and pass on one
-document per anchor or stretch, so a passage found everywhere stays small.
-An anchor in very many documents is filed by whole strings instead, which
-spreads the differing text around such a passage over all tasks.
+Tasks settle what repeats inside their own share first and pass on one document
+per stretch, so a passage found everywhere stays small.  An anchor whose
+surroundings vary in very many documents is filed by whole strings instead,
+which spreads them over all tasks.  What a task holds at once is set by bytes
+of text, so the number of ranges grows with the corpus and their size does not.
 
 A null text is empty.  Texts under LENGTH bytes are never cut.  Rows that
 repeat a doc_id are cut alike and do not count as earlier than one another.
@@ -26,43 +26,58 @@ repeat a doc_id are cut alike and do not count as earlier than one another.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.suffixes import sorted_groups
-from ledgerlens.llm.tables import read_table, texts
-from ledgerlens.llm.words import gram_hashes, string_hash
-from ledgerlens.session import job_path, run_id, shuffle_partitions
+from ledgerlens.llm.suffixes import equal_suffixes
+from ledgerlens.llm.tables import free_name, read_table, texts
+from ledgerlens.llm.words import gram_hashes, run_hashes, running_sums
+from ledgerlens.session import job_path, run_id
 
 LENGTH = 50
-GRAM = 16
-# Bytes of text whose anchors a task settles together, and bytes of stretches, which take more memory each.
-SHARE_BYTES = 16 << 20
-STRETCH_BYTES = 6 << 20
+GRAM = 24
+# Strings of a text that are filed at once, which bounds the memory a very long text takes.
+BLOCK = 1 << 18
+# Bytes of text whose anchors a task settles together, and bytes of text whose anchors meet in one range.
+SHARE_BYTES = 8 << 20
+RANGE_BYTES = 16 << 20
+# Bytes of stretches settled together, and suffixes sorted together.
+STRETCH_BYTES = 4 << 20
+SUFFIXES = 1 << 19
+# An anchor counts as common beyond so many different surroundings, and beyond one in so many bytes of the corpus.
+COMMON = 1000
+COMMON_SHARE = 1 << 25
 
 _PLACE = np.uint64((1 << 31) - 1)
-
-
-def stretches(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first byte and end of every stretch; together they hold every string of LENGTH bytes."""
-    if len(body) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = gram_hashes(body, GRAM)
-    # Hash above, place below: the smallest value of a window is its first smallest gram.
-    least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-    width, seen = LENGTH - GRAM + 1, 1
-    while seen < width:
-        step = min(seen, width - seen)
-        least = np.minimum(least[:-step], least[step:])
-        seen += step
-    first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-    ends = np.append(first[1:], len(least)) + LENGTH - 1
-    return grams[(least[first] & _PLACE).astype(np.int64)], first, ends
+# Bytes in a stretch, at a guess: LENGTH and half as many more strings as an anchor can lead.
+_STRETCH = LENGTH + (LENGTH - GRAM) // 2
+
+
+def stretches(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first byte, end and content hash of every stretch; they hold every string of LENGTH bytes."""
+    parts = []
+    for begin in range(0, len(body) - LENGTH + 1, BLOCK):
+        sums = running_sums(np.frombuffer(body, np.uint8)[begin:begin + BLOCK + LENGTH - 1])
+        grams = gram_hashes(sums, GRAM)
+        # Hash above, place below: the smallest value of a window is its first smallest gram.
+        least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+        width, seen = LENGTH - GRAM + 1, 1
+        while seen < width:
+            step = min(seen, width - seen)
+            least = np.minimum(least[:-step], least[step:])
+            seen += step
+        first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+        ends = np.append(first[1:], len(least)) + LENGTH - 1
+        anchors = grams[(least[first] & _PLACE).astype(np.int64)]
+        parts.append((anchors, first + begin, ends + begin, run_hashes(sums, first, ends)))
+    if not parts:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _by_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -74,225 +89,301 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32)
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
+def _edges(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, and the end."""
-    return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
+    n = len(columns[0])
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.concatenate(([0], np.flatnonzero(changes) + 1, [n])) if n else np.zeros(1, np.int64)
 
 
 def _shared(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For rows sorted by hash and document: whether another document has the hash too."""
-    edges = _runs(hashes)
+    edges = _edges(hashes)
     return np.repeat(docs[edges[:-1]] != docs[edges[1:] - 1], np.diff(edges))
 
 
 def _per_document(hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = np.argsort(docs, kind="stable")
     hashes, docs = hashes[order], docs[order]
-    edges = _runs(docs) if len(docs) else np.zeros(1, np.int64)
+    edges = _edges(docs)
     for a, b in zip(edges[:-1], edges[1:]):
         yield int(docs[a]), _short(hashes[a:b]).tobytes()
 
 
-def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
-    """(doc_id, anchors): anchors that other documents hold too; doc_id null for the few very common ones."""
-    columns = ["range", "doc_id", "anchors", "docs", "counts"]
+def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, anchors): anchors that other documents hold too; doc_id null for the few common ones.
+
+    ``size`` is the number of bytes in all texts.  Common anchors are at most COMMON_SHARE, whatever it is.
+    """
+    ranges, limit = size // RANGE_BYTES + 1, max(COMMON, size // COMMON_SHARE)
+    columns = ["range", "doc_id", "anchors", "docs", "changes", "tags"]
 
-    def settle(hashes: list, owners: list) -> pd.DataFrame:
-        hash_, doc = np.concatenate(hashes), np.concatenate(owners)
+    def settle(found: list) -> pd.DataFrame:
+        hash_, content, doc = map(np.concatenate, zip(*found))
         order = np.lexsort((doc, hash_))
-        hash_, doc = hash_[order], doc[order]
+        hash_, content, doc = hash_[order], content[order], doc[order]
         local = _shared(hash_, doc)
-        rows = [(d % ranges, d, h, None, None) for d, h in _per_document(hash_[local], doc[local])]
-        edges = _runs(hash_)
-        first, counts = edges[:-1], np.diff(edges).astype(np.int32)
+        rows = [(d % ranges, d, h, None, None, None) for d, h in _per_document(hash_[local], doc[local])]
+        first = _edges(hash_)[:-1]
+        # How often the surroundings differ from those in the document before.
+        differs = np.append(False, (hash_[1:] == hash_[:-1]) & (content[1:] != content[:-1]))
+        changes = np.add.reduceat(differs, first, dtype=np.int32)
         cuts = np.searchsorted(_by_range(hash_[first], ranges), np.arange(ranges + 1))
-        for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if b > a:
-                part = first[a:b]
-                rows.append((r, None, _short(hash_[part]).tobytes(), doc[part].tobytes(), counts[a:b].tobytes()))
-        made = pd.DataFrame(rows, columns=columns)
-        return made.astype({"doc_id": "Int64"})
+        for r in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[r], cuts[r + 1]
+            part = first[a:b]
+            rows.append((r, None, _short(hash_[part]).tobytes(), doc[part].tobytes(), changes[a:b].tobytes(),
+                         content[part].astype(np.uint8).tobytes()))
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, owners, size = [], [], 0
+        found, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = np.unique(stretches(text.encode())[0])
-                hashes.append(found)
-                owners.append(np.full(len(found), doc_id, np.int64))
-                size += len(text)
-                if size >= SHARE_BYTES:
-                    if any(map(len, hashes)):
-                        yield settle(hashes, owners)
-                    hashes, owners, size = [], [], 0
-        if any(map(len, hashes)):
-            yield settle(hashes, owners)
+                hashes, _, _, content = stretches(text.encode())
+                if len(hashes):
+                    hashes, first = np.unique(hashes, return_index=True)
+                    found.append((hashes, content[first], np.full(len(hashes), doc_id, np.int64)))
+                    held += len(text)
+                if held >= SHARE_BYTES:
+                    yield settle(found)
+                    found, held = [], 0
+        if found:
+            yield settle(found)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         done = group["docs"].isna()
         rows = list(zip(group["doc_id"][done], group["anchors"][done]))
         rest = group[~done]
         if len(rest):
-            hash_ = np.frombuffer(b"".join(rest["anchors"]), np.uint32)
-            doc = np.frombuffer(b"".join(rest["docs"]), np.int64)
-            counts = np.frombuffer(b"".join(rest["counts"]), np.int32)
+            hash_, doc, changes, tags = (np.frombuffer(b"".join(rest[name]), kind) for name, kind in (
+                ("anchors", np.uint32), ("docs", np.int64), ("changes", np.int32), ("tags", np.uint8)))
             order = np.lexsort((doc, hash_))
-            hash_, doc, counts = hash_[order], doc[order], counts[order]
+            hash_, doc, changes, tags = hash_[order], doc[order], changes[order], tags[order]
             both = _shared(hash_, doc)
             rows += _per_document(hash_[both], doc[both])
-            edges = _runs(hash_)
-            totals = np.add.reduceat(counts.astype(np.int64), edges[:-1])
-            # Fewer than 64 anchors can hold over 1/64 of a range.
-            common = hash_[edges[:-1]][(totals > max(1000, totals.sum() // 64))]
+            first = _edges(hash_)[:-1]
+            differs = np.append(False, (hash_[1:] == hash_[:-1]) & (tags[1:] != tags[:-1]))
+            common = hash_[first][np.add.reduceat(changes + differs, first, dtype=np.int64) > limit]
             if len(common):
                 rows.append((None, common.tobytes()))
         return pd.DataFrame(rows, columns=["doc_id", "anchors"]).astype({"doc_id": "Int64"})
 
-    return (texts(docs).where("doc_id is not null")
-            .mapInPandas(anchors, "range long, doc_id long, anchors binary, docs binary, counts binary")
-            .groupBy("range").applyInPandas(meet, "doc_id long, anchors binary"))
-
-
-class _Stretches:
-    """Stretches of text by anchor and content, each with the places where documents hold it."""
-
-    def __init__(self):
-        self.places: dict[tuple[int, bytes], dict[int, list[int]]] = defaultdict(dict)
-        self.covered: dict[int, list[tuple[int, int]]] = defaultdict(list)
-
-    def add(self, anchor: int, content: bytes, doc: int, starts: list[int]) -> None:
-        self.places[anchor, content].setdefault(doc, []).extend(starts)
-
-    def settle(self) -> Iterator[tuple[int, bytes, int, list[int]]]:
-        """Cover each stretch in all documents but its first, which is returned."""
-        for (anchor, content), docs in self.places.items():
-            first = min(docs)
-            for doc, starts in docs.items():
-                if doc != first:
-                    self.covered[doc] += [(start, start + len(content)) for start in starts]
-            yield anchor, content, first, docs[first]
-
-    def compare(self) -> None:
-        """Cover strings that lie in differing stretches of one anchor and belong to an earlier document."""
-        by_anchor = defaultdict(list)
-        for anchor, content, doc, starts in self.settle():
-            by_anchor[anchor].append((content, doc, starts))
-        for held in by_anchor.values():
-            if len({doc for _, doc, _ in held}) < 2:
-                continue
-            text = b"".join(content for content, _, _ in held)
-            begins = np.cumsum([0] + [len(content) for content, _, _ in held])
-            suffixes = np.concatenate([np.arange(a, b - LENGTH + 1) for a, b in zip(begins[:-1], begins[1:])])
-            for group in sorted_groups(text, suffixes, LENGTH):
-                if len(group) > 1:
-                    owners = (np.searchsorted(begins, group, side="right") - 1).tolist()
-                    first = min(held[owner][1] for owner in owners)
-                    for owner, place in zip(owners, group):
-                        _, doc, starts = held[owner]
-                        if doc != first:
-                            offset = place - int(begins[owner])
-                            self.covered[doc] += [(s + offset, s + offset + LENGTH) for s in starts]
-
-    def spans(self) -> Iterator[tuple[int, bytes]]:
-        for doc, spans in self.covered.items():
-            yield doc, merged(np.array(spans, np.int64)).tobytes()
+    return (texts(docs).where("doc_id is not null").mapInPandas(
+        anchors, "range long, doc_id long, anchors binary, docs binary, changes binary, tags binary")
+        .groupBy("range").applyInPandas(meet, "doc_id long, anchors binary"))
+
+
+def _spread(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for ``size`` places each."""
+    return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Stretches:
+    """Stretches of text side by side: anchor, document, first byte there, bytes, and all their text in a row."""
+    anchors: np.ndarray
+    docs: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    text: np.ndarray
+
+    KINDS = {"anchors": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.uint8, "text": np.uint8}
+
+    @classmethod
+    def joined(cls, parts: list[Stretches]) -> Stretches:
+        return cls(*(np.concatenate([np.empty(0, kind), *(getattr(part, name) for part in parts)])
+                     for name, kind in cls.KINDS.items()))
+
+    @classmethod
+    def read(cls, rows: pd.DataFrame) -> Stretches:
+        return cls(*(np.frombuffer(b"".join(rows[name]), kind) for name, kind in cls.KINDS.items()))
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """Where the text of each begins."""
+        sizes = self.sizes.astype(np.int64)
+        return np.cumsum(sizes) - sizes
+
+    def take(self, chosen: np.ndarray) -> Stretches:
+        sizes = self.sizes[chosen]
+        text = self.text[_spread(self.firsts[chosen], sizes.astype(np.int64))]
+        return Stretches(self.anchors[chosen], self.docs[chosen], self.starts[chosen], sizes, text)
+
+    def settle(self) -> tuple[Stretches, np.ndarray]:
+        """What is left, by anchor, once each text stays with its first document; and (doc, start, end) of the rest."""
+        if not len(self.docs):
+            return self, np.zeros((0, 3), np.int64)
+        sizes, firsts = self.sizes.astype(np.int64), self.firsts
+        factors = np.full(256, 0x9E3779B97F4A7C15, np.uint64)
+        np.multiply.accumulate(factors, out=factors)
+        content = np.add.reduceat(self.text * factors[_spread(np.zeros(len(sizes), np.int64), sizes)], firsts)
+        order = np.lexsort((self.docs, content, self.anchors))
+        heads = _edges(self.anchors[order], content[order])
+        head = np.repeat(order[heads[:-1]], np.diff(heads))
+        # Equal hashes are not taken on trust.
+        alike = np.flatnonzero((self.docs[order] != self.docs[head]) & (sizes[order] == sizes[head]))
+        mine, its = order[alike], head[alike]
+        equal = self.text[_spread(firsts[mine], sizes[mine])] == self.text[_spread(firsts[its], sizes[its])]
+        if len(alike):
+            same = np.logical_and.reduceat(equal, np.cumsum(sizes[mine]) - sizes[mine])
+            alike, mine = alike[same], mine[same]
+        left = np.ones(len(order), bool)
+        left[alike] = False
+        return self.take(order[left]), np.column_stack(
+            (self.docs[mine], self.starts[mine], self.starts[mine] + sizes[mine]))
+
+    def compare(self) -> np.ndarray:
+        """(doc, start, end) of strings that a differing stretch of an earlier document holds; self is settled."""
+        edges, found = _edges(self.anchors), [np.zeros((0, 3), np.int64)]
+        if not len(self.docs):
+            return found[0]
+        several = np.minimum.reduceat(self.docs, edges[:-1]) != np.maximum.reduceat(self.docs, edges[:-1])
+        held = self.take(np.flatnonzero(np.repeat(several, np.diff(edges))))
+        edges = _edges(held.anchors)
+        strings = np.concatenate(([0], np.cumsum(held.sizes.astype(np.int64) - LENGTH + 1)))
+        first = 0
+        while first < len(edges) - 1:
+            # As many anchors as stay within SUFFIXES, one at least.
+            last = max(first + 1, np.searchsorted(strings[edges], strings[edges[first]] + SUFFIXES, side="right") - 1)
+            found.append(held.take(np.arange(edges[first], edges[last]))._repeated())
+            first = last
+        return np.concatenate(found)
+
+    def _repeated(self) -> np.ndarray:
+        counts = self.sizes.astype(np.int64) - LENGTH + 1
+        owner, places = np.repeat(np.arange(len(counts)), counts), _spread(self.firsts, counts)
+        docs, labels, members = self.docs[owner], [], []
+        for label, group in enumerate(equal_suffixes(self.text.tobytes(), places, self.anchors[owner], docs, LENGTH)):
+            members += group
+            labels += [label] * len(group)
+        if not members:
+            return np.zeros((0, 3), np.int64)
+        members, edges = np.array(members), _edges(np.array(labels))
+        earliest = np.repeat(np.minimum.reduceat(docs[members], edges[:-1]), np.diff(edges))
+        later = members[docs[members] > earliest]
+        start = self.starts[owner[later]] + places[later] - self.firsts[owner[later]]
+        return np.column_stack((docs[later], start, start + LENGTH))
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
-    """Overlapping or touching spans joined, in order."""
+    """Overlapping or touching spans (doc, start, end) of each document joined, in order."""
     if not len(spans):
-        return spans.reshape(0, 2)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.concatenate(([True], spans[1:, 0] > reach[:-1]))
-    return np.column_stack((spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]))
+        return spans
+    doc, start, end = spans[np.lexsort((spans[:, 1], spans[:, 0]))].T
+    # Each document's places lie behind those of the one before.
+    shift = (np.repeat(np.arange(len(_edges(doc)) - 1), np.diff(_edges(doc)))) * (end.max() + 1)
+    reach = np.maximum.accumulate(end + shift)
+    first = np.concatenate(([0], np.flatnonzero((start + shift)[1:] > reach[:-1]) + 1))
+    last = np.append(first[1:], len(doc)) - 1
+    return np.column_stack((doc[first], start[first], reach[last] - shift[last]))
 
 
-def whole_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, size): documents of LENGTH bytes or more whose text an earlier document has, with their bytes."""
-    keyed = docs.select("doc_id", F.octet_length("text").alias("size"), F.md5("text").alias("key")).where(
-        f"size >= {LENGTH}")
-    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return keyed.join(first.where("first <> last"), "key").where("doc_id <> first").select("doc_id", "size").distinct()
+def _span_rows(spans: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """(doc, its spans as bytes) for every document."""
+    spans = merged(spans)
+    edges = _edges(spans[:, 0])
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield int(spans[a, 0]), spans[a:b, 1:].tobytes()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): byte spans of each document that earlier documents hold; several rows per document."""
+def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """(doc_id, spans): byte spans that earlier documents hold, all those of a document in one list.
+
+    ``dealt`` is ``texts(docs)`` dealt out by doc_id.
+    """
     spark = docs.sparkSession
-    ranges = 4 * shuffle_partitions(spark)
     path = job_path(spark, "repeated_text", run_id())
-    shared_anchors(docs, ranges).write.parquet(f"{path}/anchors")
-    shared = spark.read.schema("doc_id long, anchors binary").parquet(f"{path}/anchors")
-    # At most 64 anchors per range.
-    common = np.unique(np.frombuffer(b"".join(r.anchors for r in shared.where("doc_id is null").collect()), np.uint32))
-    whole_copies(texts(docs)).write.parquet(f"{path}/copies")
-    copies = spark.read.schema("doc_id long, size int").parquet(f"{path}/copies")
-    wanted = shared.where("doc_id is not null").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    columns = ["range", "doc_id", "anchor", "content", "spans"]
-
-    def settle(held: _Stretches) -> pd.DataFrame:
-        rows = [(_range(anchor), doc, anchor, content, np.array(starts, np.int64).tobytes())
-                for anchor, content, doc, starts in held.settle()]
-        rows += [(doc % ranges, doc, None, None, spans) for doc, spans in held.spans()]
-        return pd.DataFrame(rows, columns=columns).astype({"anchor": "Int64"})
-
-    def _range(anchor: int) -> int:
-        return (anchor % (1 << 64) >> 32) * ranges >> 32
+    size = texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared_anchors(docs, size).write.parquet(f"{path}/anchors")
+    anchors = spark.read.schema("doc_id long, anchors binary").parquet(f"{path}/anchors")
+    # At most COMMON_SHARE anchors of four bytes.
+    common = np.unique(np.frombuffer(b"".join(r.anchors for r in anchors.where("doc_id is null").collect()), np.uint32))
+    shared = anchors.where("doc_id is not null")
+    held = (shared.agg(F.sum(F.octet_length("anchors"))).first()[0] or 0) // 4 * _STRETCH
+    ranges = held // STRETCH_BYTES + 1
+    wanted = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    columns = ["range", "doc_id", "spans", *Stretches.KINDS]
+
+    def used_stretches(doc_id: int, text: str, anchors) -> Stretches:
+        body = text.encode()
+        hashes, first, ends, _ = stretches(body)
+        used = np.isin(_short(hashes), np.frombuffer(b"".join(anchors), np.uint32))
+        hashes, first, ends = hashes[used], first[used], ends[used]
+        data = np.frombuffer(body, np.uint8)
+        if len(common) and (very := np.isin(_short(hashes), common)).any():
+            strings = _spread(first[very], ends[very] - first[very] - LENGTH + 1)
+            begin = int(strings[0])
+            keys = np.concatenate([
+                run_hashes(running_sums(data[a:b]), s - a, s - a + LENGTH) for s in np.split(
+                    strings, np.searchsorted(strings, np.arange(begin + BLOCK, int(strings[-1]) + 1, BLOCK)))
+                if len(s) for a, b in [(int(s[0]), int(s[-1]) + LENGTH)]])
+            hashes = np.concatenate((hashes[~very], keys))
+            first, ends = np.concatenate((first[~very], strings)), np.concatenate((ends[~very], strings + LENGTH))
+        return Stretches(hashes, np.full(len(first), doc_id, np.int64), first, (ends - first).astype(np.uint8),
+                         data[_spread(first, ends - first)])
+
+    def settled(parts: list[Stretches]) -> pd.DataFrame:
+        left, spans = Stretches.joined(parts).settle()
+        rows = [(doc % ranges, doc, found, *[None] * len(Stretches.KINDS)) for doc, found in _span_rows(spans)]
+        cuts = np.searchsorted(_by_range(left.anchors, ranges), np.arange(ranges + 1))
+        texts_at = np.append(left.firsts, len(left.text))
+        for r in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[r], cuts[r + 1]
+            rows.append((r, None, None, *(getattr(left, name)[a:b].tobytes() for name in list(Stretches.KINDS)[:-1]),
+                         left.text[texts_at[a]:texts_at[b]].tobytes()))
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = _Stretches(), 0
+        parts, waiting = [], 0
         for batch in batches:
             for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-                body = text.encode()
-                hashes, first, ends = stretches(body)
-                known = np.frombuffer(b"".join(anchors), np.uint32)
-                used = np.isin(_short(hashes), known)
-                hashes, first, ends = hashes[used], first[used], ends[used]
-                very = np.isin(_short(hashes), common)
-                for anchor, a, b, whole in zip(hashes.view(np.int64).tolist(), first.tolist(), ends.tolist(), ~very):
-                    if whole:
-                        held.add(anchor, body[a:b], doc_id, [a])
-                    else:
-                        for s in range(a, b - LENGTH + 1):
-                            string = body[s:s + LENGTH]
-                            held.add(string_hash(string), string, doc_id, [s])
-                size += int((ends - first).sum())
-                if size >= STRETCH_BYTES:
-                    yield settle(held)
-                    held, size = _Stretches(), 0
-        yield settle(held)
+                if anchors is not None:
+                    parts.append(used_stretches(doc_id, text, anchors))
+                    waiting += len(parts[-1].text)
+                if waiting >= STRETCH_BYTES:
+                    yield settled(parts)
+                    parts, waiting = [], 0
+        if parts:
+            yield settled(parts)
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Ranges come one after another; equal stretches are settled as they arrive."""
+        at, parts, waiting = None, [], 0
+
+        def ended() -> pd.DataFrame:
+            left, spans = Stretches.joined(parts).settle()
+            return pd.DataFrame(_span_rows(np.concatenate((spans, left.compare()))), columns=["doc_id", "spans"])
 
-    def meet(group: pd.DataFrame) -> pd.DataFrame:
-        done = group["content"].isna()
-        rows = list(zip(group["doc_id"][done], group["spans"][done]))
-        held = _Stretches()
-        rest = group[~done]
-        for anchor, content, doc, starts in zip(rest["anchor"], rest["content"], rest["doc_id"], rest["spans"]):
-            held.add(anchor, content, doc, np.frombuffer(starts, np.int64).tolist())
-        held.compare()
-        return pd.DataFrame(rows + list(held.spans()), columns=["doc_id", "spans"])
-
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "spans": [np.array([0, size], np.int64).tobytes() for size in batch["size"]]})
-
-    return (texts(docs).join(wanted, "doc_id")
-            .mapInPandas(cut, "range long, doc_id long, anchor long, content binary, spans binary")
-            .groupBy("range").applyInPandas(meet, "doc_id long, spans binary")
-            .union(copies.mapInPandas(whole, "doc_id long, spans binary")))
-
-
-def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("_spans"))
-    return docs.join(spans, "doc_id", "left")
-
-
-def _cut_out(body: bytes, spans) -> tuple[bytes, np.ndarray]:
-    """What is left of a text, and the merged spans that went."""
-    gone = merged(np.frombuffer(b"".join(spans) if spans is not None else b"", np.int64).reshape(-1, 2))
+            done = batch["spans"].notna()
+            yield batch.loc[done, ["doc_id", "spans"]]
+            for r, rows in batch[~done].groupby("range", sort=False):
+                if r != at and parts:
+                    yield ended()
+                    parts, waiting = [], 0
+                at = r
+                parts.append(Stretches.read(rows))
+                waiting += len(parts[-1].text)
+                if waiting >= 2 * STRETCH_BYTES:
+                    left, spans = Stretches.joined(parts).settle()
+                    yield pd.DataFrame(_span_rows(spans), columns=["doc_id", "spans"])
+                    parts, waiting = [left], 0
+        if parts:
+            yield ended()
+
+    kinds = ", ".join(f"{name} binary" for name in Stretches.KINDS)
+    return (dealt.join(wanted, "doc_id", "left").mapInPandas(cut, f"range long, doc_id long, spans binary, {kinds}")
+            .repartition("range").sortWithinPartitions("range").mapInPandas(meet, "doc_id long, spans binary")
+            .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+
+
+def _cut_out(body: bytes, spans) -> tuple[bytes, int]:
+    """What is left of a text, and in how many runs the rest went."""
+    gone = np.frombuffer(b"".join(spans) if spans is not None else b"", np.int64).reshape(-1, 2)
+    gone = merged(np.column_stack((np.zeros(len(gone), np.int64), gone)))[:, 1:]
     edges = [0, *gone.ravel().tolist(), len(body)]
-    return b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])), gone
+    return b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])), len(gone)
 
 
 def removed_text(docs: DataFrame) -> DataFrame:
@@ -300,13 +391,15 @@ def removed_text(docs: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["_spans"]):
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 body = text.encode()
-                rest, gone = _cut_out(body, spans)
-                rows.append((doc_id, len(body), len(body) - len(rest), len(gone), hashlib.sha256(rest).hexdigest()))
+                rest, runs = _cut_out(body, spans)
+                rows.append((doc_id, len(body), len(body) - len(rest), runs, hashlib.sha256(rest).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(texts(docs)).mapInPandas(
+    # Both joins read the texts as they are dealt out here, once.
+    dealt = texts(docs).repartition("doc_id")
+    return dealt.join(repeated_spans(docs, dealt), "doc_id", "left").mapInPandas(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -321,10 +414,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                           _cut_out(text.encode(), gone)[0].decode(errors="ignore")
                           for text, gone in zip(column, spans)], dtype=object)
 
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("_spans"))
-    cut = docs.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    return cut.select(*[rest("text", "_spans").alias("text") if name == "text" else docs[name]
-                        for name in docs.columns])
+    key, found = free_name("repeated_in", docs), free_name("repeated_spans", docs)
+    spans = repeated_spans(docs, texts(docs).repartition("doc_id")).toDF(key, found)
+    cut = docs.join(spans, F.col("doc_id") == F.col(key), "left")
+    return cut.select(*[rest("text", found).alias("text") if name == "text" else docs[name] for name in docs.columns])
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores behind it as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

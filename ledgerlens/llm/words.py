@@ -8,7 +8,6 @@ hashes made by different tasks can be compared.
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 _U64 = np.uint64
 _WHITE = b" \t\n\v\f\r"
@@ -94,17 +93,24 @@ def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(total)
 
 
-def gram_hashes(body: bytes, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` bytes; the text has at least that many."""
-    power, inverse = _powers(len(body))
-    total = np.empty(len(body) + 1, _U64)
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of the given bytes can be read."""
+    power, _ = _powers(len(data))
+    total = np.empty(len(data) + 1, _U64)
     total[0] = 0
-    np.add.accumulate(np.frombuffer(body, np.uint8) * power[:len(body)], out=total[1:])
-    hashes = total[size:] - total[:-size]
+    np.add.accumulate(data * power[:len(data)], out=total[1:])
+    return total
+
+
+def gram_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes; there are at least that many."""
+    _, inverse = _powers(len(sums))
+    hashes = sums[size:] - sums[:-size]
     hashes *= inverse[:len(hashes)]
     return mix(hashes)
 
 
-def string_hash(body: bytes) -> int:
-    """The signed 64-bit hash of one string."""
-    return xxh3_64_intdigest(body) - (1 << 63)
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of the given runs of bytes."""
+    _, inverse = _powers(len(sums))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
