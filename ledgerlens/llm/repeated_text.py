@@ -26,17 +26,20 @@ repeat a doc_id are cut alike and do not count as earlier than one another.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.suffixes import equal_suffixes
 from ledgerlens.llm.tables import free_name, read_table, texts
-from ledgerlens.llm.words import gram_hashes, run_hashes, running_sums
+from ledgerlens.llm.words import gram_hashes, mix, run_hashes, running_sums
 from ledgerlens.session import job_path, run_id
 
 LENGTH = 50
@@ -48,14 +51,15 @@ SHARE_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 # Bytes of stretches settled together, and suffixes sorted together.
 STRETCH_BYTES = 4 << 20
-SUFFIXES = 1 << 19
+SUFFIXES = 1 << 18
 # An anchor counts as common beyond so many different surroundings, and beyond one in so many bytes of the corpus.
 COMMON = 1000
 COMMON_SHARE = 1 << 25
 
+# Bytes kept for a stretch: an anchor leads at most LENGTH - GRAM + 1 neighbouring strings; in whole words of eight.
+WIDTH = -(2 * LENGTH - GRAM) // 8 * -8
+
 _PLACE = np.uint64((1 << 31) - 1)
-# Bytes in a stretch, at a guess: LENGTH and half as many more strings as an anchor can lead.
-_STRETCH = LENGTH + (LENGTH - GRAM) // 2
 
 
 def stretches(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +77,8 @@ def stretches(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
             seen += step
         first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
         ends = np.append(first[1:], len(least)) + LENGTH - 1
-        anchors = grams[(least[first] & _PLACE).astype(np.int64)]
+        # Smallest hashes are small numbers; mixed again, they spread evenly over the ranges.
+        anchors = mix(grams[(least[first] & _PLACE).astype(np.int64)])
         parts.append((anchors, first + begin, ends + begin, run_hashes(sums, first, ends)))
     if not parts:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -181,14 +186,22 @@ def _spread(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Stretches:
-    """Stretches of text side by side: anchor, document, first byte there, bytes, and all their text in a row."""
+    """Stretches of text: anchor, document, first byte there, size, and the text in WIDTH bytes, filled up with zeros."""
     anchors: np.ndarray
     docs: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     text: np.ndarray
 
-    KINDS = {"anchors": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.uint8, "text": np.uint8}
+    KINDS = {"anchors": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.uint8, "text": f"V{WIDTH}"}
+
+    @classmethod
+    def cut(cls, anchors: np.ndarray, doc: int, body: bytes, firsts: np.ndarray, ends: np.ndarray) -> Stretches:
+        windows = sliding_window_view(np.frombuffer(body + bytes(WIDTH), np.uint8), WIDTH)
+        text, sizes = windows[firsts], ends - firsts
+        text[np.arange(WIDTH) >= sizes[:, None]] = 0
+        return cls(anchors, np.full(len(firsts), doc, np.int64), firsts, sizes.astype(np.uint8),
+                   text.reshape(-1).view(cls.KINDS["text"]))
 
     @classmethod
     def joined(cls, parts: list[Stretches]) -> Stretches:
@@ -199,70 +212,58 @@ class Stretches:
     def read(cls, rows: pd.DataFrame) -> Stretches:
         return cls(*(np.frombuffer(b"".join(rows[name]), kind) for name, kind in cls.KINDS.items()))
 
-    @property
-    def firsts(self) -> np.ndarray:
-        """Where the text of each begins."""
-        sizes = self.sizes.astype(np.int64)
-        return np.cumsum(sizes) - sizes
-
-    def take(self, chosen: np.ndarray) -> Stretches:
-        sizes = self.sizes[chosen]
-        text = self.text[_spread(self.firsts[chosen], sizes.astype(np.int64))]
-        return Stretches(self.anchors[chosen], self.docs[chosen], self.starts[chosen], sizes, text)
+    def take(self, chosen: np.ndarray | slice) -> Stretches:
+        return Stretches(*(getattr(self, name)[chosen] for name in self.KINDS))
 
     def settle(self) -> tuple[Stretches, np.ndarray]:
         """What is left, by anchor, once each text stays with its first document; and (doc, start, end) of the rest."""
-        if not len(self.docs):
-            return self, np.zeros((0, 3), np.int64)
-        sizes, firsts = self.sizes.astype(np.int64), self.firsts
-        factors = np.full(256, 0x9E3779B97F4A7C15, np.uint64)
-        np.multiply.accumulate(factors, out=factors)
-        content = np.add.reduceat(self.text * factors[_spread(np.zeros(len(sizes), np.int64), sizes)], firsts)
+        words = self.text.view(np.uint64).reshape(-1, WIDTH // 8)
+        content = self.sizes.astype(np.uint64)
+        for word in words.T:
+            content = mix(content * np.uint64(0x9E3779B97F4A7C15) + word)
         order = np.lexsort((self.docs, content, self.anchors))
         heads = _edges(self.anchors[order], content[order])
         head = np.repeat(order[heads[:-1]], np.diff(heads))
+        later = np.flatnonzero(self.docs[order] != self.docs[head])
         # Equal hashes are not taken on trust.
-        alike = np.flatnonzero((self.docs[order] != self.docs[head]) & (sizes[order] == sizes[head]))
-        mine, its = order[alike], head[alike]
-        equal = self.text[_spread(firsts[mine], sizes[mine])] == self.text[_spread(firsts[its], sizes[its])]
-        if len(alike):
-            same = np.logical_and.reduceat(equal, np.cumsum(sizes[mine]) - sizes[mine])
-            alike, mine = alike[same], mine[same]
+        mine, its = order[later], head[later]
+        same = (self.sizes[mine] == self.sizes[its]) & (words[mine] == words[its]).all(axis=1)
+        mine = mine[same]
         left = np.ones(len(order), bool)
-        left[alike] = False
+        left[later[same]] = False
         return self.take(order[left]), np.column_stack(
-            (self.docs[mine], self.starts[mine], self.starts[mine] + sizes[mine]))
+            (self.docs[mine], self.starts[mine], self.starts[mine] + self.sizes[mine]))
 
     def compare(self) -> np.ndarray:
         """(doc, start, end) of strings that a differing stretch of an earlier document holds; self is settled."""
-        edges, found = _edges(self.anchors), [np.zeros((0, 3), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         if not len(self.docs):
             return found[0]
+        edges = _edges(self.anchors)
         several = np.minimum.reduceat(self.docs, edges[:-1]) != np.maximum.reduceat(self.docs, edges[:-1])
-        held = self.take(np.flatnonzero(np.repeat(several, np.diff(edges))))
-        edges = _edges(held.anchors)
-        strings = np.concatenate(([0], np.cumsum(held.sizes.astype(np.int64) - LENGTH + 1)))
-        first = 0
+        held = self.take(np.repeat(several, np.diff(edges)))
+        edges, first = _edges(held.anchors), 0
+        strings = np.concatenate(([0], np.cumsum(held.sizes.astype(np.int64) - LENGTH + 1)))[edges]
         while first < len(edges) - 1:
             # As many anchors as stay within SUFFIXES, one at least.
-            last = max(first + 1, np.searchsorted(strings[edges], strings[edges[first]] + SUFFIXES, side="right") - 1)
-            found.append(held.take(np.arange(edges[first], edges[last]))._repeated())
+            last = max(first + 1, int(np.searchsorted(strings, strings[first] + SUFFIXES, side="right")) - 1)
+            found.append(held.take(slice(edges[first], edges[last]))._repeated())
             first = last
         return np.concatenate(found)
 
     def _repeated(self) -> np.ndarray:
         counts = self.sizes.astype(np.int64) - LENGTH + 1
-        owner, places = np.repeat(np.arange(len(counts)), counts), _spread(self.firsts, counts)
-        docs, labels, members = self.docs[owner], [], []
+        owner, places = np.repeat(np.arange(len(counts)), counts), _spread(np.arange(len(counts)) * WIDTH, counts)
+        docs, labels, members = self.docs[owner], array("q"), array("q")
         for label, group in enumerate(equal_suffixes(self.text.tobytes(), places, self.anchors[owner], docs, LENGTH)):
-            members += group
-            labels += [label] * len(group)
-        if not members:
+            members.extend(group)
+            labels.extend([label] * len(group))
+        members, edges = np.array(members, np.int64), _edges(np.array(labels))
+        if not len(members):
             return np.zeros((0, 3), np.int64)
-        members, edges = np.array(members), _edges(np.array(labels))
         earliest = np.repeat(np.minimum.reduceat(docs[members], edges[:-1]), np.diff(edges))
         later = members[docs[members] > earliest]
-        start = self.starts[owner[later]] + places[later] - self.firsts[owner[later]]
+        start = self.starts[owner[later]] + places[later] % WIDTH
         return np.column_stack((docs[later], start, start + LENGTH))
 
 
@@ -300,7 +301,7 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     # At most COMMON_SHARE anchors of four bytes.
     common = np.unique(np.frombuffer(b"".join(r.anchors for r in anchors.where("doc_id is null").collect()), np.uint32))
     shared = anchors.where("doc_id is not null")
-    held = (shared.agg(F.sum(F.octet_length("anchors"))).first()[0] or 0) // 4 * _STRETCH
+    held = (shared.agg(F.sum(F.octet_length("anchors"))).first()[0] or 0) // 4 * WIDTH
     ranges = held // STRETCH_BYTES + 1
     wanted = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
     columns = ["range", "doc_id", "spans", *Stretches.KINDS]
@@ -310,28 +311,20 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
         hashes, first, ends, _ = stretches(body)
         used = np.isin(_short(hashes), np.frombuffer(b"".join(anchors), np.uint32))
         hashes, first, ends = hashes[used], first[used], ends[used]
-        data = np.frombuffer(body, np.uint8)
         if len(common) and (very := np.isin(_short(hashes), common)).any():
             strings = _spread(first[very], ends[very] - first[very] - LENGTH + 1)
-            begin = int(strings[0])
-            keys = np.concatenate([
-                run_hashes(running_sums(data[a:b]), s - a, s - a + LENGTH) for s in np.split(
-                    strings, np.searchsorted(strings, np.arange(begin + BLOCK, int(strings[-1]) + 1, BLOCK)))
-                if len(s) for a, b in [(int(s[0]), int(s[-1]) + LENGTH)]])
-            hashes = np.concatenate((hashes[~very], keys))
+            keys = [xxh3_64_intdigest(body[a:a + LENGTH]) for a in strings.tolist()]
+            hashes = np.concatenate((hashes[~very], np.array(keys, np.uint64)))
             first, ends = np.concatenate((first[~very], strings)), np.concatenate((ends[~very], strings + LENGTH))
-        return Stretches(hashes, np.full(len(first), doc_id, np.int64), first, (ends - first).astype(np.uint8),
-                         data[_spread(first, ends - first)])
+        return Stretches.cut(hashes, doc_id, body, first, ends)
 
     def settled(parts: list[Stretches]) -> pd.DataFrame:
         left, spans = Stretches.joined(parts).settle()
         rows = [(doc % ranges, doc, found, *[None] * len(Stretches.KINDS)) for doc, found in _span_rows(spans)]
         cuts = np.searchsorted(_by_range(left.anchors, ranges), np.arange(ranges + 1))
-        texts_at = np.append(left.firsts, len(left.text))
         for r in np.flatnonzero(np.diff(cuts)).tolist():
-            a, b = cuts[r], cuts[r + 1]
-            rows.append((r, None, None, *(getattr(left, name)[a:b].tobytes() for name in list(Stretches.KINDS)[:-1]),
-                         left.text[texts_at[a]:texts_at[b]].tobytes()))
+            part = left.take(slice(cuts[r], cuts[r + 1]))
+            rows.append((r, None, None, *(getattr(part, name).tobytes() for name in Stretches.KINDS)))
         return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -340,7 +333,7 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
             for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"]):
                 if anchors is not None:
                     parts.append(used_stretches(doc_id, text, anchors))
-                    waiting += len(parts[-1].text)
+                    waiting += len(parts[-1].docs) * WIDTH
                 if waiting >= STRETCH_BYTES:
                     yield settled(parts)
                     parts, waiting = [], 0
@@ -364,7 +357,7 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
                     parts, waiting = [], 0
                 at = r
                 parts.append(Stretches.read(rows))
-                waiting += len(parts[-1].text)
+                waiting += len(parts[-1].docs) * WIDTH
                 if waiting >= 2 * STRETCH_BYTES:
                     left, spans = Stretches.joined(parts).settle()
                     yield pd.DataFrame(_span_rows(spans), columns=["doc_id", "spans"])
