@@ -49,8 +49,9 @@ BLOCK = 1 << 18
 # Bytes of text whose anchors a task settles together, and bytes of text whose anchors meet in one range.
 SHARE_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
-# Bytes of stretches settled together, and suffixes sorted together.
-STRETCH_BYTES = 4 << 20
+# Bytes of stretches that a task takes in before it settles them, those that meet in one range, and suffixes sorted together.
+HELD_BYTES = 8 << 20
+STRETCH_BYTES = 8 << 20
 SUFFIXES = 1 << 18
 # An anchor counts as common beyond so many different surroundings, and beyond one in so many bytes of the corpus.
 COMMON = 1000
@@ -91,7 +92,7 @@ def _by_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 def _short(hashes: np.ndarray) -> np.ndarray:
     """The low half of anchor hashes, which is what travels; a chance match only costs a comparison."""
-    return hashes.astype(np.uint32)
+    return hashes.astype(np.uint32).view(np.int32)
 
 
 def _edges(*columns: np.ndarray) -> np.ndarray:
@@ -107,28 +108,21 @@ def _shared(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.repeat(docs[edges[:-1]] != docs[edges[1:] - 1], np.diff(edges))
 
 
-def _per_document(hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.argsort(docs, kind="stable")
-    hashes, docs = hashes[order], docs[order]
-    edges = _edges(docs)
-    for a, b in zip(edges[:-1], edges[1:]):
-        yield int(docs[a]), _short(hashes[a:b]).tobytes()
-
-
 def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, anchors): anchors that other documents hold too; doc_id null for the few common ones.
+    """(doc_id, anchor): anchors that other documents hold too; doc_id null for the few common ones.
 
     ``size`` is the number of bytes in all texts.  Common anchors are at most COMMON_SHARE, whatever it is.
     """
     ranges, limit = size // RANGE_BYTES + 1, max(COMMON, size // COMMON_SHARE)
-    columns = ["range", "doc_id", "anchors", "docs", "changes", "tags"]
+    columns = ["range", "anchors", "docs", "changes", "tags"]
 
     def settle(found: list) -> pd.DataFrame:
         hash_, content, doc = map(np.concatenate, zip(*found))
         order = np.lexsort((doc, hash_))
         hash_, content, doc = hash_[order], content[order], doc[order]
         local = _shared(hash_, doc)
-        rows = [(d % ranges, d, h, None, None, None) for d, h in _per_document(hash_[local], doc[local])]
+        # What is shared here already needs no meeting, and goes through any range.
+        rows = [(int(doc[0]) % ranges, _short(hash_[local]).tobytes(), doc[local].tobytes(), None, None)]
         first = _edges(hash_)[:-1]
         # How often the surroundings differ from those in the document before.
         differs = np.append(False, (hash_[1:] == hash_[:-1]) & (content[1:] != content[:-1]))
@@ -137,9 +131,9 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
         for r in np.flatnonzero(np.diff(cuts)).tolist():
             a, b = cuts[r], cuts[r + 1]
             part = first[a:b]
-            rows.append((r, None, _short(hash_[part]).tobytes(), doc[part].tobytes(), changes[a:b].tobytes(),
+            rows.append((r, _short(hash_[part]).tobytes(), doc[part].tobytes(), changes[a:b].tobytes(),
                          content[part].astype(np.uint8).tobytes()))
-        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=columns)
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, held = [], 0
@@ -157,26 +151,26 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
             yield settle(found)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        done = group["docs"].isna()
-        rows = list(zip(group["doc_id"][done], group["anchors"][done]))
-        rest = group[~done]
-        if len(rest):
-            hash_, doc, changes, tags = (np.frombuffer(b"".join(rest[name]), kind) for name, kind in (
-                ("anchors", np.uint32), ("docs", np.int64), ("changes", np.int32), ("tags", np.uint8)))
-            order = np.lexsort((doc, hash_))
-            hash_, doc, changes, tags = hash_[order], doc[order], changes[order], tags[order]
-            both = _shared(hash_, doc)
-            rows += _per_document(hash_[both], doc[both])
-            first = _edges(hash_)[:-1]
-            differs = np.append(False, (hash_[1:] == hash_[:-1]) & (tags[1:] != tags[:-1]))
-            common = hash_[first][np.add.reduceat(changes + differs, first, dtype=np.int64) > limit]
-            if len(common):
-                rows.append((None, common.tobytes()))
-        return pd.DataFrame(rows, columns=["doc_id", "anchors"]).astype({"doc_id": "Int64"})
+        def column(rows: pd.DataFrame, name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[name]), kind)
+
+        done = group["changes"].isna()
+        known, rest = group[done], group[~done]
+        hash_, doc = column(rest, "anchors", np.int32), column(rest, "docs", np.int64)
+        order = np.lexsort((doc, hash_))
+        hash_, doc = hash_[order], doc[order]
+        changes, tags = column(rest, "changes", np.int32)[order], column(rest, "tags", np.uint8)[order]
+        both, first = _shared(hash_, doc), _edges(hash_)[:-1]
+        differs = np.append(False, (hash_[1:] == hash_[:-1]) & (tags[1:] != tags[:-1]))[:len(hash_)]
+        common = hash_[first][np.add.reduceat(changes + differs, first, dtype=np.int64) > limit] if len(first) else hash_
+        docs_found = np.concatenate((column(known, "docs", np.int64), doc[both], np.zeros(len(common), np.int64)))
+        return pd.DataFrame({
+            "doc_id": pd.arrays.IntegerArray(docs_found, np.arange(len(docs_found)) >= len(docs_found) - len(common)),
+            "anchor": np.concatenate((column(known, "anchors", np.int32), hash_[both], common))})
 
     return (texts(docs).where("doc_id is not null").mapInPandas(
-        anchors, "range long, doc_id long, anchors binary, docs binary, changes binary, tags binary")
-        .groupBy("range").applyInPandas(meet, "doc_id long, anchors binary"))
+        anchors, "range long, anchors binary, docs binary, changes binary, tags binary")
+        .groupBy("range").applyInPandas(meet, "doc_id long, anchor int"))
 
 
 def _spread(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -267,6 +261,34 @@ class Stretches:
         return np.column_stack((docs[later], start, start + LENGTH))
 
 
+class Held:
+    """Stretches that arrive in parts and are settled once they exceed ``limit`` bytes."""
+
+    def __init__(self, limit: int):
+        self.limit, self.parts, self.waiting = limit, [], 0
+
+    @property
+    def size(self) -> int:
+        return sum(len(part.docs) for part in self.parts) * WIDTH
+
+    def add(self, part: Stretches) -> bool:
+        """Whether it is time to settle."""
+        self.parts.append(part)
+        self.waiting += len(part.docs) * WIDTH
+        return self.waiting > self.limit
+
+    def settle(self) -> np.ndarray:
+        """(doc, start, end) of what an earlier document holds; the rest stays."""
+        left, spans = Stretches.joined(self.parts).settle()
+        self.parts, self.waiting = [left], 0
+        return spans
+
+    def taken(self) -> Stretches:
+        """What is held; nothing stays."""
+        left, self.parts = Stretches.joined(self.parts), []
+        return left
+
+
 def merged(spans: np.ndarray) -> np.ndarray:
     """Overlapping or touching spans (doc, start, end) of each document joined, in order."""
     if not len(spans):
@@ -280,16 +302,14 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack((doc[first], start[first], reach[last] - shift[last]))
 
 
-def _span_rows(spans: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(doc, its spans as bytes) for every document."""
-    spans = merged(spans)
-    edges = _edges(spans[:, 0])
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        yield int(spans[a, 0]), spans[a:b, 1:].tobytes()
+def _packed(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and their merged spans, each span as one number: the start above, the end in the lower 32 bits."""
+    doc, start, end = merged(spans).T
+    return doc, start << 32 | end
 
 
 def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
-    """(doc_id, spans): byte spans that earlier documents hold, all those of a document in one list.
+    """(doc_id, spans): byte spans that earlier documents hold, packed, all those of a document in one list.
 
     ``dealt`` is ``texts(docs)`` dealt out by doc_id.
     """
@@ -297,19 +317,18 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     path = job_path(spark, "repeated_text", run_id())
     size = texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared_anchors(docs, size).write.parquet(f"{path}/anchors")
-    anchors = spark.read.schema("doc_id long, anchors binary").parquet(f"{path}/anchors")
+    anchors = spark.read.schema("doc_id long, anchor int").parquet(f"{path}/anchors")
     # At most COMMON_SHARE anchors of four bytes.
-    common = np.unique(np.frombuffer(b"".join(r.anchors for r in anchors.where("doc_id is null").collect()), np.uint32))
+    common = np.array([r.anchor for r in anchors.where("doc_id is null").select("anchor").distinct().collect()], np.int32)
     shared = anchors.where("doc_id is not null")
-    held = (shared.agg(F.sum(F.octet_length("anchors"))).first()[0] or 0) // 4 * WIDTH
-    ranges = held // STRETCH_BYTES + 1
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    columns = ["range", "doc_id", "spans", *Stretches.KINDS]
+    ranges = shared.count() * WIDTH // STRETCH_BYTES + 1
+    wanted = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    columns = ["range", "spans", *Stretches.KINDS]
 
     def used_stretches(doc_id: int, text: str, anchors) -> Stretches:
         body = text.encode()
         hashes, first, ends, _ = stretches(body)
-        used = np.isin(_short(hashes), np.frombuffer(b"".join(anchors), np.uint32))
+        used = np.isin(_short(hashes), anchors)
         hashes, first, ends = hashes[used], first[used], ends[used]
         if len(common) and (very := np.isin(_short(hashes), common)).any():
             strings = _spread(first[very], ends[very] - first[very] - LENGTH + 1)
@@ -318,63 +337,59 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
             first, ends = np.concatenate((first[~very], strings)), np.concatenate((ends[~very], strings + LENGTH))
         return Stretches.cut(hashes, doc_id, body, first, ends)
 
-    def settled(parts: list[Stretches]) -> pd.DataFrame:
-        left, spans = Stretches.joined(parts).settle()
-        rows = [(doc % ranges, doc, found, *[None] * len(Stretches.KINDS)) for doc, found in _span_rows(spans)]
+    def rows_of(left: Stretches, done: list) -> pd.DataFrame:
+        doc, spans = _packed(np.concatenate(done))
+        rows = [(0, spans.tobytes(), None, doc.tobytes(), None, None, None)] if len(doc) else []
         cuts = np.searchsorted(_by_range(left.anchors, ranges), np.arange(ranges + 1))
         for r in np.flatnonzero(np.diff(cuts)).tolist():
             part = left.take(slice(cuts[r], cuts[r + 1]))
-            rows.append((r, None, None, *(getattr(part, name).tobytes() for name in Stretches.KINDS)))
-        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            rows.append((r, None, *(getattr(part, name).tobytes() for name in Stretches.KINDS)))
+        return pd.DataFrame(rows, columns=columns)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, waiting = [], 0
+        held, done = Held(HELD_BYTES), []
         for batch in batches:
             for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-                if anchors is not None:
-                    parts.append(used_stretches(doc_id, text, anchors))
-                    waiting += len(parts[-1].docs) * WIDTH
-                if waiting >= STRETCH_BYTES:
-                    yield settled(parts)
-                    parts, waiting = [], 0
-        if parts:
-            yield settled(parts)
+                if anchors is not None and held.add(used_stretches(doc_id, text, anchors)):
+                    done.append(held.settle())
+                    if held.size > HELD_BYTES // 2:
+                        yield rows_of(held.taken(), done)
+                        done = []
+        done.append(held.settle())
+        yield rows_of(held.taken(), done)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Ranges come one after another; equal stretches are settled as they arrive."""
-        at, parts, waiting = None, [], 0
+        at, held = None, Held(HELD_BYTES)
+
+        def found(spans: np.ndarray) -> pd.DataFrame:
+            return pd.DataFrame(dict(zip(("doc_id", "span"), _packed(spans))))
 
         def ended() -> pd.DataFrame:
-            left, spans = Stretches.joined(parts).settle()
-            return pd.DataFrame(_span_rows(np.concatenate((spans, left.compare()))), columns=["doc_id", "spans"])
+            return found(np.concatenate((held.settle(), held.taken().compare())))
 
         for batch in batches:
             done = batch["spans"].notna()
-            yield batch.loc[done, ["doc_id", "spans"]]
+            yield pd.DataFrame({name: np.frombuffer(b"".join(batch.loc[done, column]), np.int64)
+                                for name, column in (("doc_id", "docs"), ("span", "spans"))})
             for r, rows in batch[~done].groupby("range", sort=False):
-                if r != at and parts:
+                if r != at:
                     yield ended()
-                    parts, waiting = [], 0
                 at = r
-                parts.append(Stretches.read(rows))
-                waiting += len(parts[-1].docs) * WIDTH
-                if waiting >= 2 * STRETCH_BYTES:
-                    left, spans = Stretches.joined(parts).settle()
-                    yield pd.DataFrame(_span_rows(spans), columns=["doc_id", "spans"])
-                    parts, waiting = [left], 0
-        if parts:
-            yield ended()
+                if held.add(Stretches.read(rows)):
+                    yield found(held.settle())
+        yield ended()
 
     kinds = ", ".join(f"{name} binary" for name in Stretches.KINDS)
-    return (dealt.join(wanted, "doc_id", "left").mapInPandas(cut, f"range long, doc_id long, spans binary, {kinds}")
-            .repartition("range").sortWithinPartitions("range").mapInPandas(meet, "doc_id long, spans binary")
-            .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+    return (dealt.join(wanted, "doc_id", "left").mapInPandas(cut, f"range long, spans binary, {kinds}")
+            .repartition("range").sortWithinPartitions("range").mapInPandas(meet, "doc_id long, span long")
+            .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
 
 
 def _cut_out(body: bytes, spans) -> tuple[bytes, int]:
     """What is left of a text, and in how many runs the rest went."""
-    gone = np.frombuffer(b"".join(spans) if spans is not None else b"", np.int64).reshape(-1, 2)
-    gone = merged(np.column_stack((np.zeros(len(gone), np.int64), gone)))[:, 1:]
+    spans = np.asarray([] if spans is None else spans, np.int64)
+    gone = merged(np.column_stack((np.zeros(len(spans), np.int64), spans >> 32, spans & 0xFFFFFFFF)))[:, 1:]
     edges = [0, *gone.ravel().tolist(), len(body)]
     return b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])), len(gone)
 
