@@ -22,6 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -141,6 +143,8 @@ def read_candidates(docs: DataFrame, kind: Phrases, ranges: int, codes: np.ndarr
         # Most phrases are ruled out by one look at a small table.
         hint = np.zeros(1 << 23, bool)
         hint[codes & (len(hint) - 1)] = True
+        # The hash last passed on for each code, as a task need not repeat itself.
+        told = np.zeros(len(codes), np.uint64)
         for rows in _shares(batches, READ_BYTES):
             words = [words_and_ends(text) for text in rows["text"]]
             sizes = [len(found) for found in words]
@@ -151,7 +155,9 @@ def read_candidates(docs: DataFrame, kind: Phrases, ranges: int, codes: np.ndarr
                 wanted = _codes(hashes, ranges)
                 likely = np.flatnonzero(hint[wanted & (len(hint) - 1)])
                 place = np.searchsorted(codes, wanted[likely]).clip(max=len(codes) - 1)
-                likely = likely[codes[place] == wanted[likely]]
+                fresh = (codes[place] == wanted[likely]) & (told[place] != hashes[likely])
+                likely, place = likely[fresh], place[fresh]
+                told[place] = hashes[likely]
                 _, first = np.unique(hashes[likely], return_index=True)
                 for start in starts[likely[first]].tolist():
                     phrases[0].append(names[langs[start]])
@@ -164,23 +170,21 @@ def read_candidates(docs: DataFrame, kind: Phrases, ranges: int, codes: np.ndarr
 class PhraseCounter:
     """Counts given phrases, all of one length or another, in texts of their language."""
 
-    def __init__(self, langs: list[str], phrases: list[str]):
+    def __init__(self, langs: pa.ChunkedArray, phrases: pa.ChunkedArray):
         self.words: dict[str, dict[bytes, int]] = {}
-        numbers, known = [], 0
-        for lang, phrase in zip(langs, phrases):
-            words, row = self.words.setdefault(lang, {}), []
-            for word in phrase.encode().split(b" "):
+        self.longest = pc.max(pc.count_substring(phrases, " ")).as_py() + 1
+        table, known = np.full((len(phrases), self.longest), -1, np.int32), 0
+        for row, (lang, phrase) in enumerate(zip(langs, phrases)):
+            words = self.words.setdefault(lang.as_py(), {})
+            for place, word in enumerate(phrase.as_py().encode().split(b" ")):
                 if word not in words:
                     known += 1
                     words[word] = known
-                row.append(words[word])
-            numbers.append(row)
+                table[row, place] = words[word]
         # Each word is two symbols, which keeps the states' children few.
         self.bits = max(1, (known.bit_length() + 1) // 2)
-        longest = max(map(len, numbers))
-        table = np.array([row + [-1] * (longest - len(row)) for row in numbers], np.int64)
         symbols = np.stack((table >> self.bits, np.where(table < 0, -1, table & (1 << self.bits) - 1)), axis=2)
-        self.trie, self.longest = DoubleArray(symbols.reshape(len(table), -1), 1 << self.bits), longest
+        self.trie = DoubleArray(symbols.reshape(len(table), -1), 1 << self.bits)
 
     def start(self) -> None:
         """Begin counting at zero."""
@@ -224,25 +228,27 @@ def phrase_counts(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
     frequent = written(frequent_codes(docs, kind, ranges), "codes")
     parts = frequent.count() // PART + 1
     for part in range(parts):
-        codes = np.sort(frequent.where(f"pmod(code, {parts}) = {part}").toPandas()["code"].to_numpy(np.int64))
+        codes = np.sort(frequent.where(f"pmod(code, {parts}) = {part}").toArrow()["code"].to_numpy())
         if not len(codes):
             codes = np.array([-1], np.int64)
         candidates = written(read_candidates(docs, kind, ranges, codes)
                              .withColumn("id", F.monotonically_increasing_id()), f"candidates-{part}")
-        written(_counted(docs, candidates), f"counts/part={part}")
-    schema = "id long, lang string, n long, phrase string"
-    counts = spark.read.schema(schema).parquet(*[f"{path}/counts/part={part}" for part in range(parts)])
+        sums = written(_counted(docs, candidates), f"sums-{part}")
+        named = sums.where("id is not null").select("id", "n").join(candidates, "id").select("lang", "n", "phrase")
+        written(named.union(sums.where("id is null").select("lang", "n", F.lit(None).cast("string"))), f"counts-{part}")
+    counts = spark.read.schema("lang string, n long, phrase string").parquet(
+        *[f"{path}/counts-{part}" for part in range(parts)])
     words = counts.where("phrase is null").groupBy("lang").agg(F.max("n").alias("n"))
     return (counts.where(f"phrase is not null and n >= {kind.min_count}")
             .select("lang", "phrase", F.col("n").alias("a")).join(F.broadcast(words), "lang"))
 
 
 def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(id, lang, n, phrase): the exact count of every candidate, and a language's words under a null phrase."""
+    """(id, lang, n): the exact count of every candidate by its id, and of all words of a language under a null id."""
     # At most PART rows, and a few more where hashes met.
-    rows = candidates.toPandas()
+    rows = candidates.toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (PhraseCounter(rows["lang"], rows["phrase"]) if len(rows) else None, rows["id"].to_numpy(np.int64)))
+        (PhraseCounter(rows["lang"], rows["phrase"]) if len(rows) else None, rows["id"].to_numpy()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, ids = shared.value
@@ -261,9 +267,7 @@ def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             counts = counter.counts()
             yield pd.DataFrame({"id": ids[counts > 0], "lang": None, "n": counts[counts > 0]})
 
-    sums = _texts(docs).mapInPandas(count, "id long, lang string, n long").groupBy("id", "lang").agg(F.sum("n").alias("n"))
-    named = sums.where("id is not null").select("id", "n").join(candidates, "id").select("id", "lang", "n", "phrase")
-    return named.union(sums.where("id is null").select("id", "lang", "n", F.lit(None).cast("string")))
+    return _texts(docs).mapInPandas(count, "id long, lang string, n long").groupBy("id", "lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
