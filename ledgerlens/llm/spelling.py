@@ -76,12 +76,13 @@ def near_words(words: DataFrame) -> DataFrame:
             "word", "n", "end.*")
 
     def parts(df: DataFrame, rests: str) -> DataFrame:
-        return df.select("word", "n", "side", "chunk", F.explode(F.expr(rests)).alias("rest"))
+        return df.select("word", "n", "side", "chunk", F.explode(F.expr(rests)).alias("rest")).select(
+            "word", "n", F.xxhash64("side", "chunk", "rest").alias("key"))
 
     chunks = parts(ends("length(word)"), f"concat(array(rest), {_REPLACED})")
     grams = parts(ends("length(word)"), _REPLACED).union(parts(ends("(length(word) - 1)"), _TAKEN_OUT))
-    met = (chunks.join(grams.toDF("other", "other_n", "side", "chunk", "rest"), ["side", "chunk", "rest"])
-           .where("word <> other and levenshtein(word, other) = 1"))
+    met = (chunks.join(grams.toDF("other", "other_n", "key"), "key")
+           .where("(length(word) < length(other) or word < other) and levenshtein(word, other) = 1"))
     both = met.select("word", "other", "other_n").union(met.select("other", "word", "n"))
     return both.groupBy("word", "other").agg(F.first("other_n").alias("other_n"))
 
