@@ -12,7 +12,10 @@ then expands from the anchor and checks what it finds:
 * secret: the value after a cue word and ``=`` or ``:``.  After a cue for keys and tokens it has 16 characters or more
   with a digit.  After one for passwords it is what stands in quotes, or else a run without white space that has a
   digit or a sign that prose does not use within words;
-* account: an IBAN, of its country's length and with valid check digits, in one piece or in groups.
+  A token after "Bearer", a private key between its BEGIN and END lines, and a cloud access key need no other cue;
+* account: an IBAN, of its country's length and with valid check digits, in one piece or in groups; or the 6 to 20 digits
+  after "account number";
+* telephone: the phone number at the start of a longer run of numbers, such as one before an IP address.
 
 Cue words count in any case, and their parts may be joined by nothing, a space, ``_`` or ``-``.
 
@@ -34,10 +37,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read_table, texts
 
-KINDS = ("email", "ip", "card", "phone", "login", "secret", "account")
+KINDS = ("email", "ip", "card", "phone", "login", "secret", "account", "telephone")
 BASE_KINDS = KINDS[:4]
 KEY_CUES = ("secret", "token", "api key", "access key", "secret key", "private key", "account key", "encryption key")
 PASSWORD_CUES = ("password", "passwd", "pass word", "pass phrase", "pass code", "pwd")
+ACCOUNT_CUES = ("account number", "account no", "acct no")
 
 # Characters of an IBAN by country.
 IBAN_LENGTHS = {country[:2]: int(country[2:]) for country in """
@@ -55,10 +59,14 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/?#:@]+:[^\s/?#@]+)@")
 _SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""")
 _PASSWORD = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(?!""|'')(?:
-                               "((?:[^"\\\r\n]|\\.){1,128})"
-                               |'((?:[^'\\\r\n]|\\.){1,128})'
-                               |["']?(?=\S{0,63}[0-9!@#$%^&*+?~])(\S{3,}[^\s.,;:"'])
+                               "((?:[^"\\\r\n]|\\.)+)"
+                               |'((?:[^'\\\r\n]|\\.)+)'
+                               |["']?(?=\S*?[0-9!@#$%^&*+?~])(\S{3,}[^\s.,;:"'])
                            )""", re.X)
+_BEARER = re.compile(r"\s+(?=\S*[0-9])([A-Za-z0-9._~+/-]{16,}=*)")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----[^-]*(?:-(?!----END )[^-]*)*-----END [A-Z0-9 ]*-----")
+_ACCESS_KEY = re.compile(r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])")
+_NUMBERED = re.compile(r"\.?\s{0,3}(?:is|[:#=])?\s{0,3}([0-9](?:[ -]?[0-9]){5,19})(?![0-9])")
 _IBANS = {country: re.compile(f"[A-Za-z]{{2}}[0-9]{{2}}(?:[ -]?[A-Za-z0-9]){{{n - 4}}}(?![A-Za-z0-9])")
           for country, n in IBAN_LENGTHS.items()}
 
@@ -72,7 +80,9 @@ def _anchors() -> ahocorasick.Automaton:
         automaton.add_word(sign, "digit")
     for sign, anchor in (("@", "at"), ("+", "plus"), ("://", "scheme")):
         automaton.add_word(sign, anchor)
-    for cues, anchor in ((KEY_CUES, "key"), (PASSWORD_CUES, "password")):
+    for sign, anchor in (("bearer", "bearer"), ("-----begin", "block"), ("akia", "access"), ("asia", "access")):
+        automaton.add_word(sign, anchor)
+    for cues, anchor in ((KEY_CUES, "key"), (PASSWORD_CUES, "password"), (ACCOUNT_CUES, "numbered")):
         for cue in cues:
             for joint in ("", " ", "_", "-"):
                 automaton.add_word(cue.replace(" ", joint), anchor)
@@ -90,6 +100,18 @@ def is_iban(account: str) -> bool:
     return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
 
 
+def _telephone_end(run: str) -> int:
+    """Where the longest phone number of whole groups at the start of ``run`` ends, or 0."""
+    end = 0
+    for place in [match.start() for match in re.finditer(" ", run)]:
+        digits = sum(map(len, _DIGITS.findall(run, 0, place)))
+        if digits > 15:
+            break
+        if digits >= 9 and run[place - 1].isdigit():
+            end = place
+    return end
+
+
 def _local_start(text: str, at: int, least: int) -> int:
     """Where the run of local-part characters before ``at`` begins, not before ``least``."""
     start = at
@@ -102,7 +124,7 @@ def find_personal_data(text: str) -> list[Span]:
     """(kind's place in KINDS, start, end) of every find, by kind and start."""
     found: list[Span] = []
     after = [0] * len(KINDS)  # where the last match of each kind ended
-    email, ip, card, phone, login, secret, account = range(len(KINDS))
+    email, ip, card, phone, login, secret, account, telephone = range(len(KINDS))
 
     def add(kind: int, start: int, end: int, valid: bool) -> None:
         after[kind] = end
@@ -130,12 +152,27 @@ def find_personal_data(text: str) -> list[Span]:
                 add(email, start, match.end(), True)
         elif anchor == "plus":
             if last >= after[phone] and (match := _PHONE.match(text, last)):
-                add(phone, last, match.end(), 9 <= sum(map(len, _DIGITS.findall(match[0]))) <= 15)
+                digits = sum(map(len, _DIGITS.findall(match[0])))
+                add(phone, last, match.end(), 9 <= digits <= 15)
+                if digits > 15 and (end := _telephone_end(match[0])):
+                    add(telephone, last, last + end, True)
         elif anchor == "scheme":
             if match := _LOGIN.match(text, last - 2):
                 add(login, *match.span(1), True)
+        elif anchor == "numbered":
+            if last >= after[account] and (match := _NUMBERED.match(text, last + 1)):
+                add(account, *match.span(1), True)
         elif last < after[secret]:
             continue
+        elif anchor == "block":
+            if match := _KEY_BLOCK.match(text, last - 9):
+                add(secret, *match.span(), True)
+        elif anchor == "access":
+            if match := _ACCESS_KEY.match(text, last - 3):
+                add(secret, *match.span(), True)
+        elif anchor == "bearer":
+            if match := _BEARER.match(text, last + 1):
+                add(secret, *match.span(1), True)
         elif anchor == "password":
             if match := _PASSWORD.match(text, last + 1):
                 add(secret, *match.span(match.lastindex), True)
