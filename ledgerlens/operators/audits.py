@@ -54,12 +54,49 @@ def stale_balances(ledger: DataFrame) -> DataFrame:
 
 def burst_runs(purchases: DataFrame, window_minutes: int = BURST_WINDOW_MINUTES,
                min_count: int = BURST_MIN_COUNT) -> DataFrame:
-    """Runs of purchases, each within the window of the one before, that hold a rapid-purchase alert."""
+    """Runs of purchases, each less than the window after the one before, that hold a rapid-purchase alert."""
     counted = trailing_count(purchases.select("id", "student_id", "ts", "amount"), window_minutes)
-    runs = counted.groupBy("student_id", F.session_window("ts", f"{window_minutes} minutes")).agg(
+    # Cards with very many rows are read day by day.  Runs that go on past midnight are joined afterwards: a card has no
+    # more runs than windows fit its time, however many its rows.
+    days = mark_hot(counted, ["student_id"]).withColumn(
+        "_day", F.when(F.col(HOT), F.floor(epoch_seconds(F.col("ts")) / DAY_SECONDS)).otherwise(0))
+
+    def numbered(df: DataFrame, parts: list[str], first: str, last: str) -> DataFrame:
+        in_time = Window.partitionBy(*parts).orderBy(first, last)
+        gap = epoch_seconds(F.col(first)) - epoch_seconds(F.lag(last).over(in_time))
+        return (df.withColumn("_begins", F.coalesce((gap >= 60 * window_minutes).cast("int"), F.lit(1)))
+                .withColumn("_run", F.sum("_begins").over(in_time)))
+
+    pieces = numbered(days, ["student_id", "_day"], "ts", "ts").groupBy("student_id", "_day", "_run").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("purchases"),
-        F.sum("amount").cast(MONEY).alias("total"), F.count_if(F.col("n") >= min_count).alias("alerts"))
-    return runs.where("alerts > 0").drop("session_window")
+        F.sum("amount").alias("total"), F.count_if(F.col("n") >= min_count).alias("alerts")).drop("_run")
+    runs = numbered(pieces, ["student_id"], "first_ts", "last_ts").groupBy("student_id", "_run").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("purchases").alias("purchases"),
+        F.sum("total").cast(MONEY).alias("total"), F.sum("alerts").alias("alerts"))
+    return runs.where("alerts > 0").drop("_run")
+
+
+def upload_overlap(files: DataFrame, parsed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per uploaded file: its accepted records, and how many are in the ledger, in an earlier record, or in neither.
+
+    ``parsed`` holds the records of ``files``.  Records are the same when all fields but the balance are.
+    """
+    held = (parsed.where("usable and reason is null").groupBy("file_name", "uploaded_at", *CONTENT)
+            .agg(F.count("*").alias("n")))
+    nowhere = F.lit(None).cast("struct<uploaded_at:timestamp_ntz,file_name:string>")
+    known = (held.select(*CONTENT, F.struct("uploaded_at", "file_name").alias("at"), F.lit(False).alias("stored"))
+             .union(ledger.select(*CONTENT, nowhere, F.lit(True)))
+             .groupBy(*CONTENT).agg(F.min("at").alias("_first"), F.max("stored").alias("_stored"))
+             .where("_first is not null").select("_first", "_stored", *[F.col(c).alias(f"_{c}") for c in CONTENT]))
+    same = F.lit(True)
+    for c in CONTENT:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    new = F.expr("_first.file_name = file_name")
+    counts = held.join(known, same).groupBy("file_name").agg(
+        F.sum("n").alias("accepted"), F.sum(F.when(F.col("_stored"), F.col("n"))).alias("in_ledger"),
+        F.sum(F.col("n") - new.cast("int")).alias("repeated"), F.count_if(new & ~F.col("_stored")).alias("fresh"))
+    figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted", "in_ledger", "repeated", "fresh")]
+    return files.select("file_name").join(counts, "file_name", "left").select("file_name", *figures)
 
 
 def cohort_trends(purchases: DataFrame) -> DataFrame:

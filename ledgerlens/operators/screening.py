@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import LOW_SPEND_THRESHOLD, MONEY
@@ -47,6 +47,20 @@ def _totals(weekly: DataFrame) -> DataFrame:
         F.count_distinct("week_start").alias("weeks_count"))
 
 
+def term_spend_change(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Each student's average weekly purchases in two terms and their ratio; null in a term without purchases."""
+    weekly = (before.select("student_id", "ts", "amount", F.lit(False).alias("now"))
+              .union(now.select("student_id", "ts", "amount", F.lit(True)))
+              .groupBy("student_id", "now", week_start(F.col("ts")).alias("week")).agg(F.sum("amount").alias("total")))
+
+    def average(term: str) -> Column:
+        return mean_double(F.sum(F.expr(f"if({term}, total, null)")), F.count_if(F.expr(term)))
+
+    averages = weekly.groupBy("student_id").agg(
+        average("not now").alias("last_term_avg"), average("now").alias("this_term_avg"))
+    return averages.withColumn("ratio", F.try_divide("this_term_avg", "last_term_avg"))
+
+
 def student_totals(p: DataFrame) -> DataFrame:
     return p.groupBy("student_id").agg(
         F.sum("amount").cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("tx_count"))
@@ -137,3 +151,13 @@ WHERE g.gs < CAST({threshold} AS DECIMAL(18,2)) * g.gw
 
 
 LOW_SPEND_STUDENTS_SQL = low_spend_students_sql()
+
+TERM_SPEND_CHANGE_SQL = """
+WITH t AS (SELECT student_id, ts, amount, false AS now FROM legacy_txn WHERE tx_type = '消费' UNION ALL
+           SELECT student_id, ts, amount, true FROM card_txn WHERE tx_type = '消费'),
+a AS (SELECT student_id,
+             CAST(SUM(amount) FILTER (NOT now) AS DOUBLE) / COUNT(DISTINCT date_trunc('week', ts)) FILTER (NOT now) AS l,
+             CAST(SUM(amount) FILTER (now) AS DOUBLE) / COUNT(DISTINCT date_trunc('week', ts)) FILTER (now) AS n
+      FROM t GROUP BY student_id)
+SELECT student_id, l AS last_term_avg, n AS this_term_avg, n / NULLIF(l, 0) AS ratio FROM a
+"""

@@ -267,5 +267,10 @@ def burst_runs(spark, folder):
     return audits.burst_runs(purchases(spark, folder))
 
 
+def term_spend_change(spark, folder):
+    before = filters.purchases_only(read_legacy(spark, table_path(folder, "legacy_txn")))
+    return screening.term_spend_change(before, purchases(spark, folder))
+
+
 def ledger_cohort_trends(spark, folder):
     return audits.cohort_trends(purchases(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import LEDGER_COLUMNS
-from ledgerlens.operators import balances, changes, ids
+from ledgerlens.operators import audits, balances, changes, ids
 from ledgerlens.operators.batches import apply_changes
 from ledgerlens.plans.analytics import ledger, write_table
 from ledgerlens.session import job_path, run_id
@@ -171,6 +171,12 @@ def import_counts(spark, folder):
     return csv_import.import_counts(files, csv_import.parse_uploads(files))
 
 
+def upload_overlap(spark, folder):
+    files = _uploads(spark, folder)
+    parsed = write_table(csv_import.parse_uploads(files).drop("fields"), "parsed_uploads")
+    return audits.upload_overlap(files, parsed, ledger(spark, folder))
+
+
 def assign_ids(spark, folder, start=None):
     accepted = csv_import.parse_uploads(_uploads(spark, folder)).where(
         F.col("usable") & F.col("reason").isNull()).select("file_name", "uploaded_at", "record_no")

@@ -22,7 +22,9 @@ from ledgerlens.functions.money import mean_double, money_lit, money_sum_or_zero
 from ledgerlens.operators.filters import purchases_only
 from ledgerlens.operators.habits import meal_count_columns, peak_hours, top_locations, weekend_columns
 from ledgerlens.operators.periods import daily_totals, monthly_totals, weekly_totals
+from ledgerlens.operators.search import TERM_FIELDS, parse_requests, search_matches
 from ledgerlens.operators.stats import burst_count, merchant_breakdown, one_row
+from ledgerlens.session import written
 
 SUMMARY_COLUMNS = [
     "days", "weeks", "students", "count", "total", "avg", "max", "peak_hour", "weekend_avg",
@@ -205,8 +207,8 @@ def report_per_search(ledger: DataFrame, requests: DataFrame, **params) -> DataF
     A request matching nothing gives zeros; requests with an unparseable date
     give no row (see :func:`ledgerlens.operators.search.invalid_requests`).
     """
-    from ledgerlens.operators.search import parse_requests, search_matches
-
-    rows = search_matches(ledger, requests).drop("q_time_asc")
+    used = ledger.select("id", *TERM_FIELDS, "ts", "amount", "location", "tx_type")
+    # Every figure reads the matches; they are found once.
+    rows = written(search_matches(used, requests).drop("q_time_asc"), "matches")
     valid = parse_requests(requests).where(F.col("valid")).select("request_id")
     return summary_figures(rows, by=["request_id"], groups=valid, **params)

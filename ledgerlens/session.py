@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -38,5 +38,12 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written once under the shared work folder, so that later steps read it and do not repeat it."""
+    path = job_path(df.sparkSession, name, run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

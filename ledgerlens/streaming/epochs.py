@@ -39,6 +39,10 @@ class EpochLog:
             return None
         return done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
+    def holds(self, epoch: int) -> bool:
+        markers = self._markers()
+        return markers is not None and not markers.where(F.col("epoch") == epoch).isEmpty()
+
     def read(self, kind: str, schema: str, before: int | None = None) -> DataFrame:
         """Rows of ``kind`` from committed epochs (below ``before``), with column epoch."""
         empty = self.spark.createDataFrame([], f"{schema}, epoch int")

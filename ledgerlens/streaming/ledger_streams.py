@@ -25,6 +25,7 @@ from ledgerlens.operators import ids
 from ledgerlens.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, burst_alerts, large_purchases
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.sources import csv_import
+from ledgerlens.sources.ledger import conform_ledger
 from ledgerlens.streaming.epochs import EpochLog
 
 ROW_DDL = "id bigint, student_id string, ts timestamp_ntz, amount decimal(18,2), tx_type string"
@@ -158,16 +159,25 @@ def suspicious_records_result(spark: SparkSession, root: str) -> DataFrame:
 IMPORTED_DDL = ("file_name string, record_no int, id bigint, student_id string, name string, major string, "
                 "grade string, balance decimal(18,2), ts timestamp_ntz, amount decimal(18,2), "
                 "merchant_type string, location string, tx_type string")
+LEDGER_DDL = IMPORTED_DDL.split("record_no int, ")[1]
 
 
-def stream_import_uploads(uploads: DataFrame, root: str, first_id: int) -> None:
-    """Import each micro-batch of uploads: parse, quarantine, number after every id issued, append.
+STORED = -1  # the epoch of the ledger as it was before the first upload
 
-    Ids start at ``first_id`` (above the stored ledger) and continue after the
-    greatest id of earlier committed micro-batches, in upload order.
+
+def stream_import_uploads(uploads: DataFrame, root: str, ledger: DataFrame) -> None:
+    """Import each micro-batch of uploads: parse, quarantine, number after every id issued, append to the ledger.
+
+    The first run starts the ledger table under ``root`` with the rows of
+    ``ledger``; ids continue after its greatest, in upload order.
     """
     spark = uploads.sparkSession
     log = EpochLog(spark, root)
+    if not log.holds(STORED):
+        attempt = log.begin()
+        log.write(conform_ledger(ledger), "ledger", STORED, attempt)
+        log.mark(STORED, attempt)
+    first_id = ids.next_id(log.read("ledger", LEDGER_DDL).where(F.col("epoch") == STORED))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         attempt = log.begin()
@@ -181,11 +191,17 @@ def stream_import_uploads(uploads: DataFrame, root: str, first_id: int) -> None:
         numbered = ids.assign_ids(accepted, ids.upload_order(), start)
         cols = [c.split()[0] for c in IMPORTED_DDL.split(", ")]
         log.write(numbered.select(*cols), "rows", epoch, attempt)
+        log.write(conform_ledger(numbered), "ledger", epoch, attempt)
         log.mark(epoch, attempt)
 
     _run(uploads, handle, f"{root}/_checkpoint")
 
 
+def imported_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with all rows imported so far."""
+    return EpochLog(spark, root).read("ledger", LEDGER_DDL).drop("epoch")
+
+
 def imported_rows_result(spark: SparkSession, root: str) -> DataFrame:
     return EpochLog(spark, root).read("rows", IMPORTED_DDL).drop("epoch")
 

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import changes
+from ledgerlens.operators import audits, changes
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.session import job_path
 from ledgerlens.sources import csv_import
@@ -111,3 +111,49 @@ def test_a_stream_stopped_before_its_commit_resumes_exactly(spark, monkeypatch):
     ordered = [r.balance for r in got.orderBy("ts", "id").collect()]
     assert [int(b) for b in ordered] == [499, 498, 497, 496, 495, 494]
     assert got.where(F.col("balance").isNull()).count() == 0
+
+
+def test_streamed_uploads_reach_the_ledger_once_despite_a_stop(spark, monkeypatch):
+    root = job_path(spark, "test", uuid.uuid4().hex)
+    for part in range(3):
+        uploads(spark, **{f"f{part}": f"{HEADER}\n{GOOD}\n{GOOD}\nbad\n"}).coalesce(1).write.parquet(f"{root}/in/{part}")
+
+    def run():
+        stream = (spark.readStream.schema("file_name string, uploaded_at timestamp_ntz, body string")
+                  .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in"))
+        ledger_streams.stream_import_uploads(stream, f"{root}/out", ledger(spark, [row(7, "2025-10-01 08:00:00", 1)]))
+
+    mark = EpochLog.mark
+
+    def stop_at_second(log, epoch, attempt):
+        if epoch == 1:
+            raise RuntimeError("stopped")
+        mark(log, epoch, attempt)
+
+    monkeypatch.setattr(EpochLog, "mark", stop_at_second)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(EpochLog, "mark", mark)
+    run()
+    stored = [r.id for r in ledger_streams.imported_ledger(spark, f"{root}/out").collect()]
+    imported = [r.id for r in ledger_streams.imported_rows_result(spark, f"{root}/out").collect()]
+    assert len(set(imported)) == 6 and min(imported) > 7 and sorted(stored) == [7, *sorted(imported)]
+    assert EpochLog(spark, f"{root}/out").read("quarantine", "file_name string, reason string").count() == 3
+
+
+def test_overlap_of_uploads_with_the_ledger_and_each_other(spark):
+    other = GOOD.replace(",5,", ",6,")
+    files = uploads(spark, a=f"{HEADER}\n{GOOD}\n{other}\n{other}\n", b=f"{HEADER}\n{other}\n{GOOD.replace(',10,', ',99,')}\n",
+                    c="no,header\n1,2\n")
+    stored = ledger(spark, [row(1, "2025-10-01 12:00:00", 5, student_id="7", name="Li", major="工程")] * 2)
+    got = audits.upload_overlap(files, csv_import.parse_uploads(files), stored)
+    assert sorted(map(tuple, got.collect())) == [("a", 3, 1, 1, 1), ("b", 2, 1, 2, 0), ("c", 0, 0, 0, 0)]
+
+
+def test_a_purchase_ten_minutes_later_begins_a_new_run(spark):
+    """A card whose rows are read day by day has a run that goes on past midnight."""
+    times = ["10:00:00", "10:01:00", "10:02:00", "10:12:00", "23:52:00", "23:57:00", "23:59:59"]
+    rows = [row(i, f"2025-10-01 {at}", 1) for i, at in enumerate(times)] + [row(9, "2025-10-02 00:01:00", 1)]
+    got = audits.burst_runs(ledger(spark, rows)).orderBy("first_ts").collect()
+    assert [(str(r.first_ts)[5:], str(r.last_ts)[5:], r.purchases, int(r.total), r.alerts) for r in got] == [
+        ("10-01 10:00:00", "10-01 10:02:00", 3, 3, 1), ("10-01 23:52:00", "10-02 00:01:00", 4, 4, 2)]
