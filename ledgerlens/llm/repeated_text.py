@@ -50,8 +50,8 @@ BLOCK = 1 << 18
 SHARE_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 # Bytes of stretches that a task takes in before it settles them, those that meet in one range, and suffixes sorted together.
-HELD_BYTES = 8 << 20
-STRETCH_BYTES = 8 << 20
+HELD_BYTES = 4 << 20
+STRETCH_BYTES = 4 << 20
 SUFFIXES = 1 << 18
 # An anchor counts as common beyond so many different surroundings, and beyond one in so many bytes of the corpus.
 COMMON = 1000
@@ -188,6 +188,8 @@ class Stretches:
     text: np.ndarray
 
     KINDS = {"anchors": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.uint8, "text": f"V{WIDTH}"}
+    # What travels: inside a range the lower half of an anchor will do, and no text has more than 4 GB.
+    SENT = KINDS | {"anchors": np.uint32, "starts": np.uint32}
 
     @classmethod
     def cut(cls, anchors: np.ndarray, doc: int, body: bytes, firsts: np.ndarray, ends: np.ndarray) -> Stretches:
@@ -204,7 +206,11 @@ class Stretches:
 
     @classmethod
     def read(cls, rows: pd.DataFrame) -> Stretches:
-        return cls(*(np.frombuffer(b"".join(rows[name]), kind) for name, kind in cls.KINDS.items()))
+        return cls(*(np.frombuffer(b"".join(rows[name]), kind).astype(cls.KINDS[name], copy=False)
+                     for name, kind in cls.SENT.items()))
+
+    def sent(self) -> list[bytes]:
+        return [getattr(self, name).astype(kind, copy=False).tobytes() for name, kind in self.SENT.items()]
 
     def take(self, chosen: np.ndarray | slice) -> Stretches:
         return Stretches(*(getattr(self, name)[chosen] for name in self.KINDS))
@@ -343,7 +349,7 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
         cuts = np.searchsorted(_by_range(left.anchors, ranges), np.arange(ranges + 1))
         for r in np.flatnonzero(np.diff(cuts)).tolist():
             part = left.take(slice(cuts[r], cuts[r + 1]))
-            rows.append((r, None, *(getattr(part, name).tobytes() for name in Stretches.KINDS)))
+            rows.append((r, None, *part.sent()))
         return pd.DataFrame(rows, columns=columns)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
