@@ -17,6 +17,11 @@ def trim_unicode(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$", "")
 
 
+def without_spaces(c: Column) -> Column:
+    """The text without any white space, Unicode spaces included."""
+    return F.regexp_replace(c, f"{_SPACE_CLASS}+", "")
+
+
 def fold_ascii(c: Column) -> Column:
     """Lower-case ASCII letters only; accented, full-width and CJK letters stay."""
     return F.translate(c, _UPPER, _LOWER)

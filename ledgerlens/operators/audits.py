@@ -76,6 +76,31 @@ def burst_runs(purchases: DataFrame, window_minutes: int = BURST_WINDOW_MINUTES,
     return runs.where("alerts > 0").drop("_run")
 
 
+def overdrafts(ledger: DataFrame) -> DataFrame:
+    """Each longest run of a card's rows with a recomputed balance below zero, and when the card was back at zero or above.
+
+    ``ended`` is null while the card's last row is still below zero.
+    """
+    rows = running_balance(ledger.select("id", "student_id", "ts", "amount", "tx_type")).withColumn(
+        "below", F.coalesce(F.col("balance") < 0, F.lit(False)))
+    # Cards with very many rows are read day by day, and the pieces of a stretch are joined afterwards.
+    days = mark_hot(rows, ["student_id"]).select(
+        "student_id", F.when(F.col(HOT), F.floor(epoch_seconds(F.col("ts")) / DAY_SECONDS)).otherwise(0).alias("_day"),
+        F.struct("ts", "id").alias("first"), "below", F.col("balance").alias("lowest"), F.lit(1).alias("rows"))
+
+    def stretches(df: DataFrame, *parts: str) -> DataFrame:
+        in_time = Window.partitionBy(*parts).orderBy("first")
+        turns = (~F.col("below").eqNullSafe(F.lag("below").over(in_time))).cast("int")
+        return (df.withColumn("_turns", turns).withColumn("_stretch", F.sum("_turns").over(in_time))
+                .groupBy(*parts, "_stretch", "below")
+                .agg(F.min("first").alias("first"), F.min("lowest").alias("lowest"), F.sum("rows").alias("rows")))
+
+    whole = stretches(stretches(days, "student_id", "_day"), "student_id")
+    after = F.lead("first.ts").over(Window.partitionBy("student_id").orderBy("first"))
+    return whole.withColumn("ended", after).where("below").select(
+        "student_id", F.col("first.id").alias("first_id"), F.col("first.ts").alias("began"), "ended", "lowest", "rows")
+
+
 def upload_overlap(files: DataFrame, parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per uploaded file: its accepted records, and how many are in the ledger, in an earlier record, or in neither.
 
@@ -144,6 +169,19 @@ SELECT student_id, MIN(ts) AS first_ts, MAX(ts) AS last_ts, COUNT(*) AS purchase
 FROM r GROUP BY student_id, run HAVING alerts > 0
 """
 
+OVERDRAFTS_SQL = """
+WITH b AS (
+  SELECT id, student_id, ts,
+         CAST(500.00 + SUM(CASE WHEN tx_type IN ('充值', '退款') THEN amount ELSE -amount END)
+              OVER (PARTITION BY student_id ORDER BY ts, id ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS balance
+  FROM card_txn),
+n AS (SELECT *, LEAD(ts) OVER w AS next_ts, COUNT(*) FILTER (WHERE balance >= 0) OVER (w ROWS UNBOUNDED PRECEDING) AS run
+      FROM b WINDOW w AS (PARTITION BY student_id ORDER BY ts, id))
+SELECT student_id, arg_min(id, (ts, id)) AS first_id, MIN(ts) AS began, MAX({'at': (ts, id), 'next': next_ts}).next AS ended,
+       MIN(balance) AS lowest, COUNT(*) AS rows
+FROM n WHERE balance < 0 GROUP BY student_id, run
+"""
+
 COHORT_TRENDS_SQL = """
 SELECT *, CAST(total AS DOUBLE) / students AS per_student,
        CAST(RANK() OVER (PARTITION BY week_start ORDER BY CAST(total * 100 AS BIGINT) / students) AS INTEGER) AS rank

@@ -10,7 +10,7 @@ other change does nothing.  All of this is aggregation per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import LEDGER_COLUMNS
@@ -19,17 +19,15 @@ from ledgerlens.operators.changes import FIELDS, rebalance_cards, validate_recor
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.session import ensure_checkpoint_dir
 
+CONTENT = [c for c in FIELDS if c != "balance"]
+
+
 def _order():
     return F.struct(F.col("batch_id"), F.col("change_id"))
 
 
-def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
-    """Apply ``changes`` to ``ledger``; new ids start after ``high_water``.
-
-    Returns (new ledger, per-change outcome, greatest id issued).  The
-    outcome table has change_id, batch_id, outcome (applied, skipped or
-    ignored) and reason.
-    """
+def _acting_changes(ledger: DataFrame, changes: DataFrame, high_water: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The checked saves, the numbered inserts, and the changes that act, each with its ``kind`` and place ``_o``."""
     ensure_checkpoint_dir(ledger.sparkSession)
     checked = validate_records(changes).checkpoint()
     valid = checked.where("valid")
@@ -61,8 +59,17 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
             | ((F.col("kind") == "save") & (F.col("_o") > F.col("_start"))
                & (F.col("_end").isNull() | (F.col("_o") < F.col("_end"))))
             | ((F.col("kind") == "delete") & (F.col("_o") == F.col("_end"))))
-    acting = live.where(acts).checkpoint()
+    return checked, inserts, live.where(acts).checkpoint()
 
+
+def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
+    """Apply ``changes`` to ``ledger``; new ids start after ``high_water``.
+
+    Returns (new ledger, per-change outcome, greatest id issued).  The
+    outcome table has change_id, batch_id, outcome (applied, skipped or
+    ignored) and reason.
+    """
+    checked, inserts, acting = _acting_changes(ledger, changes, high_water)
     final = (acting.where(F.col("kind") != "delete")
              .groupBy("id").agg(F.max_by(F.struct(*FIELDS), F.col("_o")).alias("_f"),
                                 F.first("_end").alias("_end"), F.first("_old_card").alias("_old_card"))
@@ -86,3 +93,24 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
                        "reason"))
     top = inserts.agg(F.max("id")).first()[0]
     return rebalanced, outcome, max(high_water, top or high_water)
+
+
+def change_log(ledger: DataFrame, changes: DataFrame, high_water: int) -> DataFrame:
+    """What each change did when applied in order, with the row's fields just before and just after it.
+
+    outcome is rejected (a save that fails the checks), inserted, updated, deleted, or ignored (no such row then).
+    Replaying the log forwards on ``ledger`` gives the changed ledger, balances aside; undoing it backwards restores it.
+    """
+    _, _, acting = _acting_changes(ledger, changes, high_water)
+    row = F.struct(*CONTENT)
+    stored = ledger.select("id", row.alias("_stored")).join(acting.select("id").distinct(), "id", "left_semi")
+    after = F.when(F.col("kind") != "delete", row)
+    # A row's first change meets it as stored; later ones meet it as the change before left it.
+    earlier = F.lag("after").over(Window.partitionBy("id").orderBy("_o"))
+    done = (acting.withColumn("after", after).withColumn("_earlier", earlier).join(stored, "id", "left")
+            .select("change_id", F.col("id").alias("_id"), "kind", F.coalesce("_earlier", "_stored").alias("before"), "after"))
+    refused = validate_records(changes).where(~F.col("valid")).select("change_id", F.lit(True).alias("_refused"))
+    outcome = (F.when(F.col("_refused"), "rejected").when(F.col("kind") == "insert", "inserted")
+               .when(F.col("kind") == "save", "updated").when(F.col("kind") == "delete", "deleted").otherwise("ignored"))
+    return (changes.select("change_id", "batch_id", "id").join(done, "change_id", "left").join(refused, "change_id", "left")
+            .select("change_id", "batch_id", outcome.alias("outcome"), F.coalesce("_id", "id").alias("id"), "before", "after"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import alerts, audits, balances, bursts, filters, habits, periods, screening, stats
+from ledgerlens.operators import alerts, audits, balances, bursts, filters, habits, periods, register, screening, stats
 from ledgerlens.plans import reports
 from ledgerlens.session import job_path, run_id
 from ledgerlens.sources.ledger import conform_schema, read_ledger, read_legacy
@@ -267,6 +267,16 @@ def burst_runs(spark, folder):
     return audits.burst_runs(purchases(spark, folder))
 
 
+def overdrafts(spark, folder):
+    return audits.overdrafts(ledger(spark, folder))
+
+
+def student_register(spark, folder):
+    both = read_legacy(spark, table_path(folder, "legacy_txn")).unionByName(
+        ledger(spark, folder), allowMissingColumns=True)
+    return write_table(register.student_register(both), "student_register")
+
+
 def term_spend_change(spark, folder):
     before = filters.purchases_only(read_legacy(spark, table_path(folder, "legacy_txn")))
     return screening.term_spend_change(before, purchases(spark, folder))

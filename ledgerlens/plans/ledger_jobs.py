@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import LEDGER_COLUMNS
 from ledgerlens.operators import audits, balances, changes, ids
-from ledgerlens.operators.batches import apply_changes
+from ledgerlens.operators.batches import apply_changes, change_log as log_changes
 from ledgerlens.plans.analytics import ledger, write_table
 from ledgerlens.session import job_path, run_id
 from ledgerlens.sources import csv_export, csv_import
@@ -129,6 +129,11 @@ def apply_ledger_changes(spark, folder, batches_per_commit=None):
     return apply_batches(store, ledger(spark, folder), _changes(spark, folder), batches_per_commit)
 
 
+def change_log(spark, folder):
+    base = ledger(spark, folder)
+    return write_table(log_changes(base, _changes(spark, folder), ids.next_id(base) - 1), "change_log")
+
+
 # --- exports -------------------------------------------------------------
 
 def _picks(spark, folder):

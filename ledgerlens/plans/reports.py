@@ -1,10 +1,11 @@
 """The application's reports: the spending report and the flat summary row.
 
 :func:`summary_figures` computes the summary for the whole input or for every
-group of ``by`` columns at once (a cohort, a saved search).  Each figure is
-an aggregate grouped by ``by`` plus its own key, and the figures are joined on
-``by``; the per-card trailing window is partitioned by ``by`` and the card,
-so each group's runs see only its own rows.
+group of ``by`` columns at once (a cohort, a saved search).  The ledger is
+summed once into hourly activity, which is written and gives every figure but
+the distinct students and the rapid runs; the figures are joined on ``by``.
+The per-card trailing window is partitioned by ``by`` and the card, so each
+group's runs see only its own rows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from ledgerlens.config import (
     BURST_MIN_COUNT, BURST_WINDOW_MINUTES, LARGE_THRESHOLD, TOP_LOCATIONS_K,
 )
-from ledgerlens.functions.money import mean_double, money_lit, money_sum_or_zero
+from ledgerlens.functions.dates import hour_of_day
+from ledgerlens.functions.money import money_lit, money_sum
+from ledgerlens.operators.activity import counts_per, habit_columns, hourly_activity, overall_columns
 from ledgerlens.operators.filters import purchases_only
-from ledgerlens.operators.habits import meal_count_columns, peak_hours, top_locations, weekend_columns
+from ledgerlens.operators.habits import top_k
 from ledgerlens.operators.periods import daily_totals, monthly_totals, weekly_totals
 from ledgerlens.operators.search import TERM_FIELDS, parse_requests, search_matches
-from ledgerlens.operators.stats import burst_count, merchant_breakdown, one_row
+from ledgerlens.operators.stats import burst_count, one_row
 from ledgerlens.session import written
 
 SUMMARY_COLUMNS = [
@@ -63,28 +66,24 @@ def summary_figures(
     rows); by default the groups present in ``ledger``.
     """
     by = list(by)
-    p = purchases_only(ledger)
-    amt = F.col("amount")
-    overall = _grouped(
-        ledger, by,
-        F.count(F.lit(1)).alias("count"),
-        money_sum_or_zero(amt).alias("total"),
-        F.coalesce(mean_double(F.sum(amt), F.count(F.lit(1))), F.lit(0.0)).alias("avg"),
-        F.coalesce(F.max(amt), money_lit("0")).alias("max"),
-        F.count_if(amt > money_lit(threshold)).alias("large_count"))
-    habits = _grouped(p, by, *weekend_columns(), *meal_count_columns(),
-                      F.count_distinct("student_id").alias("students"))
-    days = _grouped(daily_totals(ledger, by), by, F.count(F.lit(1)).alias("days"))
-    weeks = _grouped(weekly_totals(ledger, by), by, F.count(F.lit(1)).alias("weeks"))
-    peak = peak_hours(p, 1, by).select(*by, F.col("hour").alias("peak_hour"))
-    places = _pairs_array(top_locations(p, TOP_LOCATIONS_K, by), by)
+    activity = written(hourly_activity(ledger, [*by, "tx_type", "location"], threshold), "activity")
+    bought = purchases_only(activity)
+    overall = _grouped(activity, by, *overall_columns())
+    habits = _grouped(bought, by, *habit_columns())
+    students = _grouped(purchases_only(ledger), by, F.count_distinct("student_id").alias("students"))
+    days = _grouped(daily_totals(activity, by), by, F.count(F.lit(1)).alias("days"))
+    weeks = _grouped(weekly_totals(activity, by), by, F.count(F.lit(1)).alias("weeks"))
+    per_hour = counts_per(bought, by, hour_of_day(F.col("ts")).alias("hour"))
+    peak = top_k(per_hour, [F.desc("count"), F.asc("hour")], 1, by).select(*by, F.col("hour").alias("peak_hour"))
+    per_place = counts_per(bought, by, "location")
+    places = _pairs_array(top_k(per_place, [F.desc("count"), F.asc("location")], TOP_LOCATIONS_K, by), by)
     bursts = burst_count(ledger, window_minutes, min_count, by)
 
-    parts = [overall, habits, days, weeks, peak, places, bursts]
+    parts = [overall, habits, students, days, weeks, peak, places, bursts]
     if not by:
         # Global aggregates always hold one row; peak and places may be empty.
         peak = peak.agg(F.first("peak_hour").alias("peak_hour"))
-        out = one_row(overall, habits, days, weeks, peak, places, bursts)
+        out = one_row(overall, habits, students, days, weeks, peak, places, bursts)
     else:
         out = groups.select(*by).distinct() if groups is not None else overall.select(*by)
         for part in parts:
@@ -112,22 +111,19 @@ def spending_report(
 
     Two weeks can share a label; the later week's total wins in the map.
     """
-    daily = daily_totals(ledger).agg(
+    activity = written(hourly_activity(ledger, ["merchant_type"], threshold), "activity")
+    daily = daily_totals(activity).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("day").cast("string"), F.col("total")))).alias("daily"))
-    weekly = (weekly_totals(ledger)
+    weekly = (weekly_totals(activity)
               .groupBy("week_label").agg(F.max_by("total", "week_start").alias("total"))
               .agg(F.map_from_entries(F.collect_list(F.struct("week_label", "total"))).alias("weekly")))
-    monthly = monthly_totals(ledger).agg(
+    monthly = monthly_totals(activity).agg(
         F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("monthly"))
-    amt = F.col("amount")
-    overall = ledger.agg(
-        F.count(F.lit(1)).alias("count"),
-        money_sum_or_zero(amt).alias("total"),
-        F.coalesce(mean_double(F.sum(amt), F.count(F.lit(1))), F.lit(0.0)).alias("avg"),
-        F.coalesce(F.max(amt), money_lit("0")).alias("max"),
-        F.count_if(amt > money_lit(threshold)).alias("large_count"))
-    merchants = merchant_breakdown(ledger).agg(F.map_from_entries(F.collect_list(F.struct(
-        "merchant_type", F.struct(F.col("total").alias("total"), F.col("count").alias("count"))))).alias("merchants"))
+    per_type = activity.groupBy("merchant_type").agg(
+        money_sum(F.col("amount")).alias("total"), F.sum("rows").alias("count"))
+    merchants = per_type.agg(F.map_from_entries(F.collect_list(
+        F.struct("merchant_type", F.struct("total", "count")))).alias("merchants"))
+    overall = activity.agg(*overall_columns())
     bursts = burst_count(ledger, window_minutes, min_count)
     out = one_row(daily, weekly, monthly, overall, merchants, bursts)
     return out.select("daily", "weekly", "monthly", "count", "total", "avg", "max", "merchants",
