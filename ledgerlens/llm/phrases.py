@@ -37,7 +37,7 @@ from ledgerlens.session import job_path, run_id
 # Candidates in one trie.
 PART = 1 << 21
 # Bytes of text whose phrases a task counts together, reads together, and that meet in one range.
-COUNT_BYTES = 12 << 20
+COUNT_BYTES = 5 << 20
 READ_BYTES = 3 << 20
 RANGE_BYTES = 8 << 20
 
@@ -114,8 +114,10 @@ def frequent_codes(docs: DataFrame, kind: Phrases, ranges: int) -> DataFrame:
         for rows in _shares(batches, COUNT_BYTES):
             read = [hasher.read(words_and_ends(text)) for text in rows["text"]]
             seeds = _seeds(rows["lang"], [len(words) for words in read])
-            found = [hashes for _, hashes in hasher.phrases(np.concatenate(read), seeds, kind.max_words)]
-            codes, counts = np.unique(_codes(np.concatenate(found), ranges), return_counts=True)
+            found = np.concatenate([_codes(hashes, ranges) for _, hashes in
+                                    hasher.phrases(np.concatenate(read), seeds, kind.max_words)])
+            codes, counts = np.unique(found, return_counts=True)
+            del found
             cuts = np.searchsorted(codes, np.arange(ranges + 1) << 32)
             codes, counts = codes.astype(np.uint32), counts.astype(np.int32)
             yield pd.DataFrame([(r, codes[cuts[r]:cuts[r + 1]].tobytes(), counts[cuts[r]:cuts[r + 1]].tobytes())
