@@ -6,7 +6,9 @@ that lie near one diagonal propose a template and a region.  A banded
 alignment of the region's words with the template's words then tells how much
 of the template is there and which characters it spans, so changed, missing
 and added words are tolerated, except in what tells a license from others:
-its name, its version and conditions such as NC, SA or ND.
+its name, its version and conditions such as NC, SA or ND.  A notice whose
+sentence denies it ("not licensed under ...") is none.  Of several licenses
+in one SPDX line the first is reported.
 
 Words are runs of letters and digits, lower-cased.  Templates can overlap in a
 text; each is reported once per region.  A null or empty text holds none.
@@ -32,6 +34,8 @@ WINDOW = 2
 MIN_BAND = 4
 BAND_SHARE = 0.1
 MIN_COVERAGE = 0.8
+# Words before a notice that can deny it.
+DENIAL_WORDS = 3
 
 # A run of letters and digits, or a version number along with the "version" or "v" before it.
 _WORD = re.compile(r"(?:(?:version|v)[\W_]{0,12})?[0-9]++(?:\.[0-9]+)*+(?![^\W_])|[^\W_]+(?:\.[0-9]+)*", re.I)
@@ -42,7 +46,11 @@ QUALIFIERS = frozenset("affero lesser library modified".split())
 
 # How a notice leads up to the name of its license.
 LEADS = ("Licensed under", "Licensed under the", "Released under the", "This work is licensed under the",
-         "This work is licensed under a")
+         "This work is licensed under a", "Distributed under the terms of the", "Available under the")
+
+# What denies the license named after it.
+_DENIAL = re.compile(r"\b(?:not(?!\s+only\b)|cannot|never|neither|nor|no\s+longer)\b|n['\u2019]t\b", re.I)
+_SENTENCE_END = re.compile(r"[.!?;]\s|\n\s*\n")
 
 
 def _gnu(kind: str, version: str) -> tuple[str, ...]:
@@ -123,9 +131,21 @@ WORDINGS = {
     "CC0-1.0": ("This work is dedicated to the public domain under {CC0 1.0}.",),
 }
 
+# The titles above the full texts, with their dates.
+TITLES = {
+    "Apache-2.0": "{Apache License Version 2.0}, January 2004",
+    "GPL-3.0": "{GNU General Public License Version 3}, 29 June 2007",
+    "GPL-2.0": "{GNU General Public License Version 2}, June 1991",
+    "LGPL-3.0": "{GNU Lesser General Public License Version 3}, 29 June 2007",
+    "LGPL-2.1": "{GNU Lesser General Public License Version 2.1}, February 1999",
+    "LGPL-2.0": "{GNU Library General Public License Version 2}, June 1991",
+    "AGPL-3.0": "{GNU Affero General Public License Version 3}, 19 November 2007",
+}
+
 # What licenses are called after one of LEADS.
 NAMES = {
     "MIT": ("MIT License",),
+    "MIT-0": ("MIT No Attribution License", "MIT-0 License"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL 2.0"),
     "MPL-1.1": ("Mozilla Public License, version 1.1", "MPL 1.1"),
@@ -151,8 +171,20 @@ for _short, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
         NAMES[f"CC-{_short}-{_number}"] = (f"CC {_short} {_number}", f"Creative Commons {_long} {_number}",
                                            f"Creative Commons {_long} {_number} {_scope} License")
 
-TEMPLATES = {name: (*WORDINGS.get(name, ()), *(f"{lead} {{{called}}}." for called in NAMES.get(name, ()) for lead in LEADS))
-             for name in [*WORDINGS, *(name for name in NAMES if name not in WORDINGS)]}
+
+
+def _wordings(name: str) -> Iterator[str]:
+    """All notices of one license: its own, its title, its SPDX line and its names after each lead."""
+    yield from WORDINGS.get(name, ())
+    if name in TITLES:
+        yield TITLES[name]
+    if not name.startswith("LicenseRef-"):
+        yield f"SPDX-License-Identifier: {{{name}}}"
+    for called in NAMES.get(name, ()):
+        yield from (f"{lead} {{{called}}}." for lead in LEADS)
+
+
+TEMPLATES = {name: tuple(_wordings(name)) for name in dict.fromkeys([*WORDINGS, *NAMES])}
 
 
 @dataclass(frozen=True)
@@ -188,6 +220,11 @@ def names_license(marks: list[list[str]], words: list[str]) -> bool:
     return True
 
 
+def is_denied(before: str) -> bool:
+    """Whether the sentence that leads up to the name of a license says that it does not apply."""
+    return bool(_DENIAL.search(_SENTENCE_END.split(before)[-1]))
+
+
 def grams(words: list[str]) -> list[tuple[str, ...]]:
     """Every run of GRAM words, or the whole of a shorter text."""
     if len(words) < GRAM:
@@ -263,6 +300,10 @@ class NoticeFinder:
                     continue
                 matched, a, b = align(template, words, shift, band)
                 if matched >= MIN_COVERAGE * len(template) and names_license(marks, words[max(a - 1, 0):b + 1]):
+                    if marks:
+                        name_at = next(i for i in range(max(a - 1, 0), b + 1) if words[i:i + len(marks[0])] == marks[0])
+                        if is_denied(text[spans[max(a - DENIAL_WORDS, 0)][0]:spans[name_at][0]]):
+                            continue
                     found.append((matched, Notice(name, spans[a][0], spans[b][1], matched / len(template))))
         kept: list[Notice] = []
         for _, notice in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1].start, f[1].license)):
