@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import alerts, audits, balances, bursts, filters, habits, periods, register, screening, stats
+from ledgerlens.operators import (
+    alerts, audits, balances, bursts, filters, groups, habits, periods, register, screening, stats,
+)
 from ledgerlens.plans import reports
 from ledgerlens.session import job_path, run_id
 from ledgerlens.sources.ledger import conform_schema, read_ledger, read_legacy
@@ -277,6 +279,10 @@ def student_register(spark, folder):
     return write_table(register.student_register(both), "student_register")
 
 
+def habit_groups(spark, folder):
+    return groups.habit_groups(purchases(spark, folder))
+
+
 def term_spend_change(spark, folder):
     before = filters.purchases_only(read_legacy(spark, table_path(folder, "legacy_txn")))
     return screening.term_spend_change(before, purchases(spark, folder))

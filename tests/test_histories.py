@@ -3,9 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
-from ledgerlens.operators import audits, habits, register
+from ledgerlens.operators import audits, groups, habits, register
 from ledgerlens.operators.batches import CONTENT, apply_changes, change_log
 from ledgerlens.operators.ids import next_id
 from ledgerlens.plans import analytics, reports
@@ -110,3 +111,35 @@ def test_change_log_replays_both_ways(spark):
         if r["before"]:
             state[r["id"]] = tuple(r["before"])
     assert state == stored
+
+
+def test_habit_groups_are_near_the_best_division(spark):
+    found = groups.habit_groups(analytics.purchases(spark, sf_dir("sf0.01"))).toPandas()
+    points = np.log1p(found[groups.FIGURES].to_numpy(float).clip(0))
+    points = (points - points.mean(0)) / np.where(points.std(0), points.std(0), 1)
+
+    def centres_of(labels):
+        return np.array([points[labels == k].mean(0) for k in np.unique(labels)])
+
+    def distances(centres):
+        return np.linalg.norm(points[:, None] - centres, axis=2)
+
+    pick, best = np.random.default_rng(5), np.inf
+    for _ in range(60):
+        centres = points[pick.choice(len(points), 4, replace=False)]
+        for _ in range(60):
+            centres = centres_of(distances(centres).argmin(1))
+        best = min(best, (distances(centres).min(1) ** 2).sum())
+    labels = found["habit_group"].to_numpy()
+    away = distances(centres_of(labels))
+    own = away[np.arange(len(away)), labels - 1]
+    assert set(labels) == {1, 2, 3, 4} and (own ** 2).sum() <= 1.05 * best
+    assert (own <= 1.01 * away.min(1) + 1e-9).all()
+    assert found.groupby("habit_group")["avg_amount"].mean().is_monotonic_increasing
+
+
+def test_habit_groups_of_few_students(spark, week):
+    bought = week.where("tx_type = '消费'")
+    got = {r["student_id"]: tuple(r)[1:] for r in groups.habit_groups(bought).collect()}
+    assert got == {"2025001": (1, 1, 1, 80.0, 2), "2025002": (0, 1, 0, 10.0, 1)}
+    assert groups.habit_groups(bought.limit(0)).count() == 0
