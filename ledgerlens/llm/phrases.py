@@ -98,7 +98,8 @@ class _Hasher:
 
 
 def _seeds(langs: pd.Series, sizes: list[int]) -> np.ndarray:
-    return np.repeat(np.array([xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64), sizes)
+    """A hash of each row's language for each of its words, apart from the hashes of words: ``en`` is both."""
+    return np.repeat(np.array([xxh3_64_intdigest(lang.encode(), 1) for lang in langs], np.uint64), sizes)
 
 
 def _codes(hashes: np.ndarray, ranges: int) -> np.ndarray:

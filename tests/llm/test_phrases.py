@@ -54,6 +54,12 @@ def test_collocations_equal_a_plain_count(spark, rows, monkeypatch, kind, part):
     assert set(map(tuple, phrases.collocations(docs.repartition(3), kind).collect())) == by_hand(rows, kind)
 
 
+def test_words_that_are_also_names_of_languages(spark):
+    rows = [("es", "en casa")] * 12 + [("en", "es casa")] * 15
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert set(map(tuple, phrases.collocations(docs).collect())) == by_hand(rows, phrases.Phrases())
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert not phrases.collocations(spark.createDataFrame([], "lang string, text string")).count()
 
