@@ -10,7 +10,9 @@ edit shifts by one at most.
 Many words share a chunk.  To meet only words that can be near, the join also
 takes what is left of each word beside the chunk, without the edited letter.
 Then a meeting holds no more words than one edit can make.  The pairs are
-checked by their edit distance in the end.
+checked by their edit distance in the end.  Words make many more parts than
+their small table suggests, so the joins are merged, never sent whole to every
+task.
 
 A word's form is its most frequent near word, if that is ``ratio`` times as
 frequent, and its root is where its forms lead.  A null text has no words, and
@@ -81,7 +83,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     chunks = parts(ends("length(word)"), f"concat(array(rest), {_REPLACED})")
     grams = parts(ends("length(word)"), _REPLACED).union(parts(ends("(length(word) - 1)"), _TAKEN_OUT))
-    met = (chunks.join(grams.toDF("other", "other_n", "key"), "key")
+    met = (chunks.hint("merge").join(grams.toDF("other", "other_n", "key").hint("merge"), "key")
            .where("(length(word) < length(other) or word < other) and levenshtein(word, other) = 1"))
     both = met.select("word", "other", "other_n").union(met.select("other", "word", "n"))
     return both.groupBy("word", "other").agg(F.first("other_n").alias("other_n"))
@@ -99,7 +101,7 @@ def spelling_variants(docs: DataFrame, kind: Spelling = Spelling()) -> DataFrame
     words = written(word_counts(docs, kind), "words")
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
-    near = written(words.join(best, "word", "left").select(
+    near = written(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.expr(f"if(-best.less >= {kind.ratio} * n, best.other, null)").alias("form"),
         F.expr(f"if(-best.less >= {kind.ratio} * n, -best.less, null)").alias("form_n")), "near")
@@ -109,8 +111,8 @@ def spelling_variants(docs: DataFrame, kind: Spelling = Spelling()) -> DataFrame
     roots, reach = near.where("form is not null").select("word", F.col("form").alias("root")), 1
     while reach <= math.log(most, kind.ratio):
         further = roots.toDF("root", "further")
-        roots = written(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")),
-                        f"roots-{reach}")
+        roots = written(roots.join(further.hint("merge"), "root", "left").select(
+            "word", F.coalesce("further", "root").alias("root")), f"roots-{reach}")
         reach *= 2
-    return near.join(roots, "word", "left").select(
+    return near.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

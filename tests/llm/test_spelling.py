@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from ledgerlens.llm import spelling
+from ledgerlens.session import written
 
 
 def near(a, b):
@@ -49,3 +50,11 @@ def test_variants_equal_all_pairs(spark):
     assert any(form and form != root for _, form, root, *_ in want)
     assert set(map(tuple, spelling.spelling_variants(docs).collect())) == want
     assert not spelling.spelling_variants(docs.where("false")).count()
+
+
+def test_parts_of_words_are_not_sent_whole_to_every_task(spark, capsys):
+    words = written(spark.createDataFrame([("abcdef", 9), ("abcdeg", 5)], "word string, n long"), "words")
+    found = spelling.near_words(words)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert set(map(tuple, found.collect())) == {("abcdef", "abcdeg", 5), ("abcdeg", "abcdef", 9)}
