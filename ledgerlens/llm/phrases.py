@@ -6,11 +6,12 @@ most of the corpus, so candidates come first:
 
 1. Tasks hash all phrases of up to ``max_words`` words and add up the hashes' counts.  A phrase can only be frequent
    if its hash is, and then so are all phrases inside it.
-2. The phrases behind frequent hashes are read from the texts.  They are a few too many, never too few.
-3. Candidates go into a double-array trie that every task gets.  All text positions walk down it together, word by
-   word, and the states they reach are counted; sums over all tasks are the exact counts.
+2. The frequent hashes are marked in a table of bits that every task gets.  It lets a few phrases too many through,
+   never too few, and has a largest size for any corpus.
+3. Tasks take a share of the text at a time, put the phrases let through into a double-array trie, and walk all text
+   positions down it together, word by word.  Sums of the states' counts over all shares are the exact counts.
 
-Steps 2 and 3 take at most PART candidates at a time, which bounds the trie for any corpus.
+The texts are read twice, however many phrases there are.
 
 A null text is empty and a null language is ``und``.  Repeated rows count each time.
 """
@@ -32,10 +33,11 @@ from ledgerlens.llm.double_array import DoubleArray
 from ledgerlens.llm.remembered import Remembered
 from ledgerlens.llm.tables import read_table
 from ledgerlens.llm.words import mix
-from ledgerlens.session import job_path, run_id
+from ledgerlens.session import written
 
-# Candidates in one trie.
+# Frequent hashes marked at a time, and the most bits of their table, as a power of 2.
 PART = 1 << 21
+MOST_BITS = 31
 # Bytes of text whose phrases a task counts together, reads together, and that meet in one range.
 COUNT_BYTES = 5 << 20
 READ_BYTES = 3 << 20
@@ -45,6 +47,7 @@ _END = b"."
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if chr(b) == "\t" else b for b in range(256))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STOP = np.uint64(0)
+_COUNTS = ["lang", "phrase", "n"]
 
 
 @dataclass(frozen=True)
@@ -137,140 +140,114 @@ def frequent_codes(docs: DataFrame, kind: Phrases, ranges: int) -> DataFrame:
             .groupBy("range").applyInPandas(meet, "code long"))
 
 
-def read_candidates(docs: DataFrame, kind: Phrases, ranges: int, codes: np.ndarray) -> DataFrame:
-    """(lang, phrase): the phrases behind the given ascending codes."""
-    shared = docs.sparkSession.sparkContext.broadcast(codes)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, hasher = shared.value, _Hasher()
-        # Most phrases are ruled out by one look at a small table.
-        hint = np.zeros(1 << 23, bool)
-        hint[codes & (len(hint) - 1)] = True
-        # The hash last passed on for each code, as a task need not repeat itself.
-        told = np.zeros(len(codes), np.uint64)
-        for rows in _shares(batches, READ_BYTES):
-            words = [words_and_ends(text) for text in rows["text"]]
-            sizes = [len(found) for found in words]
-            langs, seeds = np.repeat(np.arange(len(rows)), sizes), _seeds(rows["lang"], sizes)
-            words = [word for found in words for word in found]
-            names, phrases = rows["lang"].to_numpy(), ([], [])
-            for length, (starts, hashes) in enumerate(hasher.phrases(hasher.read(words), seeds, kind.max_words), 1):
-                wanted = _codes(hashes, ranges)
-                likely = np.flatnonzero(hint[wanted & (len(hint) - 1)])
-                place = np.searchsorted(codes, wanted[likely]).clip(max=len(codes) - 1)
-                fresh = (codes[place] == wanted[likely]) & (told[place] != hashes[likely])
-                likely, place = likely[fresh], place[fresh]
-                told[place] = hashes[likely]
-                _, first = np.unique(hashes[likely], return_index=True)
-                for start in starts[likely[first]].tolist():
-                    phrases[0].append(names[langs[start]])
-                    phrases[1].append(b" ".join(words[start:start + length]).decode())
-            yield pd.DataFrame({"lang": phrases[0], "phrase": phrases[1]}, dtype=object)
-
-    return _texts(docs).mapInPandas(read, "lang string, phrase string").distinct()
+class Sieve:
+    """A table of bits that lets all codes put in pass, and few others."""
+
+    def __init__(self, size: int):
+        """For ``size`` codes."""
+        self.bits = min(max(16 * size, 1 << 16).bit_length(), MOST_BITS)
+        self.table = np.zeros(1 << self.bits - 3, np.uint8)
+
+    def _places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = codes.view(np.uint64) * _BASE >> np.uint64(64 - self.bits)
+        return (places >> np.uint64(3)).view(np.int64), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8)
+
+    def put(self, codes: np.ndarray) -> None:
+        places, marks = self._places(codes)
+        np.bitwise_or.at(self.table, places, marks)
+
+    def passes(self, codes: np.ndarray) -> np.ndarray:
+        places, marks = self._places(codes)
+        return self.table[places] & marks > 0
 
 
 class PhraseCounter:
-    """Counts given phrases, all of one length or another, in texts of their language."""
-
-    def __init__(self, langs: pa.ChunkedArray, phrases: pa.ChunkedArray):
-        self.words: dict[str, dict[bytes, int]] = {}
-        self.longest = pc.max(pc.count_substring(phrases, " ")).as_py() + 1
-        table, known = np.full((len(phrases), self.longest), -1, np.int32), 0
-        for row, (lang, phrase) in enumerate(zip(langs, phrases)):
-            words = self.words.setdefault(lang.as_py(), {})
-            for place, word in enumerate(phrase.as_py().encode().split(b" ")):
-                if word not in words:
-                    known += 1
-                    words[word] = known
-                table[row, place] = words[word]
-        # Each word is two symbols, which keeps the states' children few.
-        self.bits = max(1, (known.bit_length() + 1) // 2)
-        symbols = np.stack((table >> self.bits, np.where(table < 0, -1, table & (1 << self.bits) - 1)), axis=2)
-        self.trie = DoubleArray(symbols.reshape(len(table), -1), 1 << self.bits)
-
-    def start(self) -> None:
-        """Begin counting at zero."""
-        self.totals = np.zeros(len(self.trie.base), np.int64)
-
-    def add(self, langs, texts: list[list[bytes]]) -> None:
-        """Count the phrases of some texts, given as words and ends."""
-        read = []
-        for lang, words in zip(langs, texts):
-            known = self.words.get(lang, {})
-            read.append(np.fromiter((known.get(word, 0) for word in words), np.int64, len(words)))
-        # No word is number 0, and every text ends with one.
-        words = np.concatenate(read)
+    """Counts given phrases: rows of numbers for the language and each word, filled up with -1."""
+
+    def __init__(self, phrases: np.ndarray):
+        # Each number is two symbols, which keeps the states' children few.
+        self.bits = max(1, (int(phrases.max()).bit_length() + 1) // 2)
+        symbols = np.stack((phrases >> self.bits, np.where(phrases < 0, -1, phrases & (1 << self.bits) - 1)), axis=2)
+        self.trie = DoubleArray(symbols.reshape(len(phrases), -1), 1 << self.bits)
+
+    def _follow(self, at: np.ndarray, states: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for shift in (self.bits, 0):
+            states, found = self.trie.step(states, numbers[at] >> shift & (1 << self.bits) - 1)
+            at = at[found]
+        return at, states
+
+    def counts(self, langs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each phrase stands in ``words``, where every piece ends with a 0."""
+        totals = np.zeros(len(self.trie.base), np.int64)
         at = np.flatnonzero(words)
-        states = np.zeros(len(at), np.int32)
-        for _ in range(self.longest):
+        at, states = self._follow(at, np.zeros(len(at), np.int32), langs)
+        while len(at):
+            at, states = self._follow(at, states, words)
+            totals += np.bincount(states, minlength=len(totals))
+            at = at + 1
             going = words[at] > 0
             at, states = at[going], states[going]
-            for shift in (self.bits, 0):
-                states, found = self.trie.step(states, words[at] >> shift & (1 << self.bits) - 1)
-                at = at[found]
-            self.totals += np.bincount(states, minlength=len(self.totals))
-            at = at + 1
-
-    def counts(self) -> np.ndarray:
-        """The count of each phrase, in the order they were given."""
-        return self.totals[self.trie.ends]
+        return totals[self.trie.ends]
+
+
+def _counted(docs: DataFrame, kind: Phrases, ranges: int, sieve: Sieve) -> DataFrame:
+    """(lang, phrase, n): exact counts of the phrases that pass, and of all words of a language under a null phrase."""
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve, hasher = shared.value, _Hasher()
+        for rows in _shares((batch.to_pandas() for batch in batches), READ_BYTES):
+            texts = [words_and_ends(text) for text in rows["text"]]
+            sizes = [len(words) for words in texts]
+            words = [word for found in texts for word in found]
+            hashed = hasher.read(words)
+            # The hash of an end is the least, so ends are number 0.
+            _, first, numbers = np.unique(hashed, return_index=True, return_inverse=True)
+            spelt = pa.array([words[i] for i in first.tolist()], pa.binary()).cast(pa.string())
+            del texts, words
+            number, names = pd.factorize(rows["lang"])
+            langs = np.repeat(number, sizes)
+            names = pa.array(names, pa.string())
+            totals = np.bincount(langs[numbers > 0], minlength=len(names))
+            yield pa.record_batch([names, pa.nulls(len(names), pa.string()), pa.array(totals, pa.int64())], _COUNTS)
+
+            passed = []
+            for starts, hashes in hasher.phrases(hashed, _seeds(rows["lang"], sizes), kind.max_words):
+                likely = np.flatnonzero(sieve.passes(_codes(hashes, ranges)))
+                passed.append(starts[likely[np.unique(hashes[likely], return_index=True)[1]]])
+            phrases = np.full((sum(map(len, passed)), kind.max_words + 1), -1, np.int64)
+            if not len(phrases):
+                continue
+            begun = np.cumsum([0, *map(len, passed)])
+            for length, starts in enumerate(passed, 1):
+                mine = phrases[begun[length - 1]:begun[length]]
+                mine[:, 0] = langs[starts]
+                for i in range(length):
+                    mine[:, i + 1] = numbers[starts + i]
+            counts = PhraseCounter(phrases).counts(langs, numbers)
+            for length in range(1, kind.max_words + 1):
+                mine = slice(begun[length - 1], begun[length])
+                texts = [spelt.take(pa.array(phrases[mine, i])) for i in range(1, length + 1)]
+                yield pa.record_batch([names.take(pa.array(phrases[mine, 0])), pc.binary_join_element_wise(*texts, " "),
+                                       pa.array(counts[mine])], _COUNTS)
+
+    return (_texts(docs).mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
 def phrase_counts(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
     """(lang, phrase, a, n): phrases of up to ``max_words`` words found often enough, with their language's words."""
-    spark = docs.sparkSession
-    path = job_path(spark, "phrases", run_id())
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
-
     size = _texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
-    frequent = written(frequent_codes(docs, kind, ranges), "codes")
-    parts = frequent.count() // PART + 1
+    frequent = written(frequent_codes(docs, kind, ranges), "phrases")
+    many = frequent.count()
+    sieve, parts = Sieve(many), many // PART + 1
     for part in range(parts):
-        codes = np.sort(frequent.where(f"pmod(code, {parts}) = {part}").toArrow()["code"].to_numpy())
-        if not len(codes):
-            codes = np.array([-1], np.int64)
-        candidates = written(read_candidates(docs, kind, ranges, codes)
-                             .withColumn("id", F.monotonically_increasing_id()), f"candidates-{part}")
-        sums = written(_counted(docs, candidates), f"sums-{part}")
-        named = sums.where("id is not null").select("id", "n").join(candidates, "id").select("lang", "n", "phrase")
-        written(named.union(sums.where("id is null").select("lang", "n", F.lit(None).cast("string"))), f"counts-{part}")
-    counts = spark.read.schema("lang string, n long, phrase string").parquet(
-        *[f"{path}/counts-{part}" for part in range(parts)])
-    words = counts.where("phrase is null").groupBy("lang").agg(F.max("n").alias("n"))
-    return (counts.where(f"phrase is not null and n >= {kind.min_count}")
-            .select("lang", "phrase", F.col("n").alias("a")).join(F.broadcast(words), "lang"))
-
-
-def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(id, lang, n): the exact count of every candidate by its id, and of all words of a language under a null id."""
-    # At most PART rows, and a few more where hashes met.
-    rows = candidates.toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (PhraseCounter(rows["lang"], rows["phrase"]) if len(rows) else None, rows["id"].to_numpy()))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, ids = shared.value
-        words: dict[str, int] = {}
-        if counter:
-            counter.start()
-        for rows in _shares(batches, READ_BYTES):
-            read = [words_and_ends(text) for text in rows["text"]]
-            for lang, found in zip(rows["lang"], read):
-                words[lang] = words.get(lang, 0) + len(found) - found.count(_END)
-            if counter:
-                counter.add(rows["lang"], read)
-        if words:
-            yield pd.DataFrame({"id": None, "lang": list(words), "n": list(words.values())}).astype({"id": "Int64"})
-        if counter:
-            counts = counter.counts()
-            yield pd.DataFrame({"id": ids[counts > 0], "lang": None, "n": counts[counts > 0]})
-
-    return _texts(docs).mapInPandas(count, "id long, lang string, n long").groupBy("id", "lang").agg(F.sum("n").alias("n"))
+        sieve.put(frequent.where(f"pmod(code, {parts}) = {part}").toArrow()["code"].to_numpy())
+    counts = written(_counted(docs, kind, ranges, sieve).where(f"phrase is null or n >= {kind.min_count}"), "phrases")
+    words = counts.where("phrase is null").select("lang", "n")
+    return (counts.where("phrase is not null").select("lang", "phrase", F.col("n").alias("a"))
+            .join(F.broadcast(words), "lang"))
 
 
 def collocations(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
@@ -279,10 +256,7 @@ def collocations(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
     A phrase found ``a`` times is cut in two parts, found ``l`` and ``r`` times; its score is 1000000 a a / (l r),
     rounded down, at the cut where that is least.  Phrases that mostly occur inside one longer phrase are left out.
     """
-    spark = docs.sparkSession
-    path = job_path(spark, "phrases", run_id())
-    phrase_counts(docs, kind).write.parquet(path)
-    counts = spark.read.schema("lang string, phrase string, a long, n long").parquet(path)
+    counts = written(phrase_counts(docs, kind).select("lang", "phrase", "a", "n"), "phrases")
 
     def part(first: str, length: str) -> str:
         return f"array_join(slice(words, {first}, {length}), ' ')"
@@ -292,8 +266,9 @@ def collocations(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
         "lang", "phrase", "a", "n", "k", F.expr(part("1", "k")).alias("left"), F.expr(part("k + 1", "size - k")).alias("right"))
     found = counts.select("lang", "phrase", "a")
     score = "cast(1000000 as decimal(38,0)) * a * a div (cast(l as decimal(38,0)) * r)"
-    scored = (cuts.join(found.toDF("lang", "left", "l"), ["lang", "left"])
-              .join(found.toDF("lang", "right", "r"), ["lang", "right"])
+    # A small file can hold more phrases than one task should get, so these joins are merged.
+    scored = (cuts.hint("merge").join(found.toDF("lang", "left", "l").hint("merge"), ["lang", "left"])
+              .join(found.toDF("lang", "right", "r").hint("merge"), ["lang", "right"])
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(F.expr(score).alias("score"), "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "n", "cut.score", "cut.l", "cut.r"))
 
@@ -301,7 +276,7 @@ def collocations(docs: DataFrame, kind: Phrases = Phrases()) -> DataFrame:
              .withColumn("first", F.explode(F.expr("sequence(1, size - length + 1)")))
              .select("lang", F.expr(part("first", "length")).alias("phrase"), F.col("a").alias("longer"))
              .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
-    kept = scored.join(inner, ["lang", "phrase"], "left").where(
+    kept = scored.join(inner.hint("merge"), ["lang", "phrase"], "left").where(
         f"longer is null or 100 * longer < {kind.within_percent} * a")
 
     # The best of each of many shares first, so that no task ranks all phrases of a language.

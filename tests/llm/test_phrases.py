@@ -60,6 +60,20 @@ def test_words_that_are_also_names_of_languages(spark):
     assert set(map(tuple, phrases.collocations(docs).collect())) == by_hand(rows, phrases.Phrases())
 
 
+def test_texts_are_read_as_often_for_many_phrases_as_for_few(spark, rows, monkeypatch):
+    reads, texts = [], phrases._texts
+    monkeypatch.setattr(phrases, "_texts", lambda docs: reads.append(1) or texts(docs))
+    monkeypatch.setattr(phrases, "PART", 20)
+    phrases.phrase_counts(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(reads) == 3  # for their size, the frequent hashes and the counts
+
+
+def test_a_full_sieve_lets_more_through_and_changes_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "MOST_BITS", 6)
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert set(map(tuple, phrases.collocations(docs).collect())) == by_hand(rows, phrases.Phrases())
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert not phrases.collocations(spark.createDataFrame([], "lang string, text string")).count()
 
