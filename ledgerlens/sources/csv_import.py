@@ -1,10 +1,10 @@
 """Parsing uploaded CSV files (one file per row of an uploads table).
 
-Each upload row holds a whole file.  A small vectorised helper splits each
-body into records with Python's ``csv`` module (double-quote quoting, quoted
-commas, quotes and line breaks, CRLF or LF); everything else - header
-matching, field counts, money, timestamps, the reject reasons - is a Spark
-expression over the exploded records.
+Each upload row holds a whole file.  A small helper splits each body into
+records, a bounded number at a time, with Python's ``csv`` module
+(double-quote quoting, quoted commas, quotes and line breaks, CRLF or LF);
+everything else - header matching, field counts, money, timestamps, the
+reject reasons - is a Spark expression over the exploded records.
 
 Rules: headers match after trimming, in any order, and unknown columns are
 ignored.  A file lacking a required column is unusable.  Blank records are
@@ -17,9 +17,9 @@ is ``yyyy-M-d H:m:s`` and a real time.  A file without a balance column gives
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.config import MONEY
 from ledgerlens.functions.money import money_lit, parse_money
@@ -31,26 +31,56 @@ TEXT_FIELDS = ("student_id", "name", "major", "grade", "merchant_type", "locatio
 REASONS = ("missing_column", "field_count", "bad_balance", "bad_amount", "bad_timestamp")
 
 
-def _make_csv_records():
+# Records a task holds at a time.
+HELD = 2000
+
+
+def _make_csv_records(held: int):
     """Build the record splitter; defined locally so Spark ships it by value to workers."""
     import csv
     import io
     import sys
+    from itertools import batched
+
+    import pyarrow as pa
 
     def split(body):
-        if body is None:
-            return []
+        body = body or ""
         if body.startswith("\ufeff"):
             body = body[1:]
         # An unclosed quote makes one field of the rest of the file, however long.
         csv.field_size_limit(sys.maxsize)
-        return [rec for rec in csv.reader(io.StringIO(body, newline="")) if rec]
-
-    def csv_records(bodies: pd.Series) -> pd.Series:
-        """Split each CSV body into its non-blank records (lists of fields)."""
-        return bodies.map(split)
-
-    return F.pandas_udf(csv_records, "array<array<string>>")
+        return (rec for rec in csv.reader(io.StringIO(body, newline="")) if rec)
+
+    def csv_records(batches):
+        """Each CSV body as its header and its non-blank records (lists of fields), some records at a time."""
+        texts = pa.list_(pa.string())
+
+        def rows(files, parts):
+            at, heads, begun, recs = zip(*parts)
+            columns = {name: files[name].take(pa.array(at)) for name in ("file_name", "uploaded_at")}
+            return pa.RecordBatch.from_pydict(columns | {
+                "_head": pa.array(heads, texts), "_begun": pa.array(begun, pa.int32()),
+                "_recs": pa.array(recs, pa.list_(texts))})
+
+        for batch in batches:
+            files = {name: batch.column(name) for name in batch.schema.names}
+            parts, size = [], 0
+            for at, body in enumerate(files["body"]):
+                recs = split(body.as_py())
+                head, begun = next(recs, []), 0
+                for part in batched(recs, held):
+                    parts.append((at, head, begun, part))
+                    begun, size = begun + len(part), size + len(part)
+                    if size >= held:
+                        yield rows(files, parts)
+                        parts, size = [], 0
+                if not begun:
+                    parts.append((at, head, 0, ()))
+            if parts:
+                yield rows(files, parts)
+
+    return csv_records
 
 
 def _field(name: str) -> Column:
@@ -64,18 +94,21 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     Columns: file_name, uploaded_at, usable, record_no (0 for an unusable
     file), fields, reason (null when accepted) and the parsed ledger fields.
     """
-    recs = files.select("file_name", "uploaded_at", _make_csv_records()(F.col("body")).alias("_recs"))
-    recs = recs.withColumn("_header", F.transform(F.coalesce(F.get(F.col("_recs"), 0), F.array()), trim_unicode))
+    bodies = files.select("file_name", "uploaded_at", "body")
+    schema = StructType([*bodies.schema.fields[:2], *StructType.fromDDL(
+        "_head array<string>, _begun int, _recs array<array<string>>")])
+    recs = bodies.mapInArrow(_make_csv_records(HELD), schema)
+    recs = recs.withColumn("_header", F.transform("_head", trim_unicode))
     usable = F.lit(True)
     for c in REQUIRED:
         usable = usable & F.array_contains(F.col("_header"), F.lit(c))
     recs = recs.withColumn("usable", usable).withColumn("_has_balance", F.array_contains(F.col("_header"), "balance"))
 
     # An unusable file stands as one record without fields.
-    records = F.when(F.col("usable"), F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
-                     ).otherwise(F.array(F.array().cast("array<string>")))
-    data = recs.select("file_name", "uploaded_at", "usable", "_header", "_has_balance",
-                       F.posexplode(records).alias("_pos", "fields"))
+    records = F.when(F.col("usable"), F.col("_recs")).otherwise(F.array(F.array().cast("array<string>")))
+    data = recs.where(F.col("usable") | (F.col("_begun") == 0)).select(
+        "file_name", "uploaded_at", "usable", "_header", "_has_balance", "_begun",
+        F.posexplode(records).alias("_pos", "fields"))
     bal_text = trim_unicode(_field("balance"))
     balance = F.when(F.col("_has_balance"), parse_money(bal_text)).otherwise(money_lit("0"))
     amount = parse_money(trim_unicode(_field("amount")))
@@ -87,7 +120,8 @@ def parse_uploads(files: DataFrame) -> DataFrame:
                .when(ts.isNull(), F.lit("bad_timestamp")))
     return data.select(
         "file_name", "uploaded_at", "usable",
-        F.when(F.col("usable"), F.col("_pos") + 1).otherwise(0).cast("int").alias("record_no"), "fields",
+        F.when(F.col("usable"), F.col("_begun") + F.col("_pos") + 1).otherwise(0).cast("int").alias("record_no"),
+        "fields",
         reason.alias("reason"),
         *[_field(c).alias(c) for c in TEXT_FIELDS],
         balance.cast(MONEY).alias("balance"), ts.alias("ts"), amount.cast(MONEY).alias("amount"))

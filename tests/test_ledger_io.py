@@ -57,6 +57,20 @@ def test_import_rules_and_reasons(spark):
     assert counts == {"good.csv": (True, 2, 0), "bad.csv": (True, 0, 6), "unusable.csv": (False, 0, 0)}
 
 
+def test_long_uploads_are_split_some_records_at_a_time(spark, monkeypatch):
+    # Made-up upload files, longer than a task holds at once.
+    line = "001,王,数学,2025,1,2025-09-01 10:00:00,{},餐饮,a,消费\n"
+    files = uploads(spark, [("a.csv", HEADER + "\n" + "".join(map(line.format, range(10)))), ("b.csv", None),
+                            ("c.csv", HEADER), ("d.csv", "name\n" + "x\n" * 9), ("e.csv", HEADER + "\n" + line.format(7))])
+    parts = list(csv_import._make_csv_records(3)(files.toArrow().to_batches()))
+    held = [sum(len(recs) for recs in part.column("_recs")) for part in parts]
+    assert sum(held) == 20 and max(held) <= 5
+    monkeypatch.setattr(csv_import, "HELD", 3)
+    found = csv_import.parse_uploads(files).select("file_name", "record_no", F.col("amount").cast("int")).collect()
+    assert sorted(found, key=lambda r: r[:2]) == [
+        *(("a.csv", i + 1, i) for i in range(10)), ("b.csv", 0, None), ("d.csv", 0, None), ("e.csv", 1, 7)]
+
+
 def test_export_then_import_restores_rows(spark):
     ledger = A.ledger(spark, sf_dir("sf0.001"))
     ranked = csv_export.ranked_export(ledger)
