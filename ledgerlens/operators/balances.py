@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import MONEY, OPENING_BALANCE
@@ -23,10 +23,12 @@ CARD = ("student_id",)
 
 def running_balance(
     df: DataFrame,
-    opening: Decimal | Column = OPENING_BALANCE,
+    opening: Decimal = OPENING_BALANCE,
     keys: Sequence[str] = CARD,
     out: str = "balance",
     chunk_seconds: int = 60,
+    brought: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Replace (or add) ``out`` with each row's recomputed running balance.
 
@@ -34,27 +36,39 @@ def running_balance(
     cards (see :mod:`ledgerlens.operators.skew`) are split into chunks of
     ``chunk_seconds``; each chunk is summed on its own and shifted by the
     total of the card's earlier chunks, which a second, much smaller window
-    over per-chunk totals provides.  ``opening`` may be a column, which lets a
-    caller continue a card from a known balance.
+    over per-chunk totals provides.
+
+    ``brought`` (the keys and ``brought``, one row per card) holds what rows
+    before those of ``df`` add up to.  With ``only``, a table of keys, the rows
+    of other cards keep their ``out``.  Both are joined to the totals: a join of
+    the rows on the card would put all rows of a hot card into one task.
     """
     keys = list(keys)
-    open_col = opening if isinstance(opening, Column) else money_lit(opening)
+    # Rows without a time come first, as in the order of the windows.
+    chunk = F.coalesce(F.floor(epoch_seconds(F.col("ts")) / chunk_seconds), F.lit(-(1 << 62)))
     base = (mark_hot(df, keys)
             .withColumn("_signed", signed_amount(F.col("tx_type"), F.col("amount")))
-            .withColumn("_chunk", F.when(F.col(HOT), F.floor(epoch_seconds(F.col("ts")) / chunk_seconds))
-                                   .otherwise(F.lit(0)).cast("bigint")))
+            .withColumn("_chunk", F.when(F.col(HOT), chunk).otherwise(F.lit(0)).cast("bigint")))
     in_chunk = (Window.partitionBy(*keys, "_chunk").orderBy("ts", "id")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn("_local", F.sum("_signed").over(in_chunk))
 
+    none = F.lit(Decimal("0"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (base.where(F.col(HOT))
-                   .groupBy(*keys, "_chunk").agg(F.sum("_signed").alias("_chunk_total"))
-                   .select(*keys, "_chunk", F.sum("_chunk_total").over(earlier).alias("_offset")))
+    summed = base.where(F.col(HOT)) if brought is None and only is None else base
+    offsets = (summed.groupBy(*keys, "_chunk").agg(F.sum("_signed").alias("_chunk_total"))
+                     .select(*keys, "_chunk", F.coalesce(F.sum("_chunk_total").over(earlier), none).alias("_offset")))
+    if brought is not None:
+        offsets = (offsets.join(brought.select(*keys, "brought"), keys, "left")
+                          .select(*keys, "_chunk", (F.col("_offset") + F.coalesce("brought", none)).alias("_offset")))
+    if only is not None:
+        offsets = offsets.join(only.select(*keys).distinct(), keys, "left_semi")
 
     joined = local.join(offsets, on=[*keys, "_chunk"], how="left")
-    value = open_col + F.col("_local") + F.coalesce(F.col("_offset"), F.lit(Decimal("0")))
-    return joined.withColumn(out, value.cast(MONEY)).drop("_signed", "_chunk", "_local", "_offset", HOT)
+    value = (money_lit(opening) + F.col("_local") + F.coalesce(F.col("_offset"), none)).cast(MONEY)
+    if only is not None:
+        value = F.when(F.col("_offset").isNotNull(), value).otherwise(F.col(out))
+    return joined.withColumn(out, value).drop("_signed", "_chunk", "_local", "_offset", HOT)
 
 
 def latest_balance(df: DataFrame, keys: Sequence[str] = CARD) -> DataFrame:

@@ -54,10 +54,7 @@ def validate_records(changes: DataFrame) -> DataFrame:
 
 def rebalance_cards(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     """Recompute balances of the cards listed in ``cards`` (column student_id) only."""
-    touched = cards.select("student_id").distinct()
-    keep = ledger.join(touched, "student_id", "left_anti")
-    redo = running_balance(ledger.join(touched, "student_id", "left_semi"))
-    return keep.select(*LEDGER_COLUMNS).unionByName(redo.select(*LEDGER_COLUMNS))
+    return running_balance(ledger, only=cards).select(*LEDGER_COLUMNS)
 
 
 def _inserts(valid_saves: DataFrame, start: int) -> DataFrame:

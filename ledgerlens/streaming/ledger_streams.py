@@ -20,7 +20,7 @@ from ledgerlens.config import (
     BURST_MIN_COUNT, BURST_WINDOW_MINUTES, LARGE_THRESHOLD, MONEY, OPENING_BALANCE,
 )
 from ledgerlens.functions.dates import day
-from ledgerlens.functions.money import money_lit, signed_amount
+from ledgerlens.functions.money import signed_amount
 from ledgerlens.operators import ids
 from ledgerlens.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, burst_alerts, large_purchases
 from ledgerlens.operators.balances import running_balance
@@ -87,12 +87,9 @@ def stream_running_balance(rows: DataFrame, root: str, opening: Decimal = OPENIN
         prior = log.read("seen", ROW_DDL, before=epoch).drop("epoch").join(starts, "student_id", "inner")
         before = prior.where(_order_key() < F.col("_start"))
         opening_sum = before.groupBy("student_id").agg(
-            F.sum(signed_amount(F.col("tx_type"), F.col("amount"))).alias("_prior"))
-        tail = (prior.where(_order_key() >= F.col("_start")).drop("_start")
-                .unionByName(new)
-                .join(opening_sum, "student_id", "left"))
-        start_balance = money_lit(opening) + F.coalesce(F.col("_prior"), F.lit(Decimal("0")))
-        out = running_balance(tail, opening=start_balance).select("id", "student_id", "ts", "balance")
+            F.sum(signed_amount(F.col("tx_type"), F.col("amount"))).alias("brought"))
+        tail = prior.where(_order_key() >= F.col("_start")).drop("_start").unionByName(new)
+        out = running_balance(tail, opening, brought=opening_sum).select("id", "student_id", "ts", "balance")
         log.write(out, "balances", epoch, attempt)
         log.mark(epoch, attempt)
 
