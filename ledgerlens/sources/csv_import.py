@@ -1,6 +1,6 @@
 """Parsing uploaded CSV files (one file per row of an uploads table).
 
-Each upload row holds a whole file.  A small helper splits each body into
+Each upload row holds a whole file.  A small helper turns its lines into
 records, a bounded number at a time, with Python's ``csv`` module
 (double-quote quoting, quoted commas, quotes and line breaks, CRLF or LF);
 everything else - header matching, field counts, money, timestamps, the
@@ -40,45 +40,53 @@ def _make_csv_records(held: int):
     import csv
     import io
     import sys
-    from itertools import batched
+    from itertools import batched, groupby
 
     import pyarrow as pa
 
-    def split(body):
-        body = body or ""
-        if body.startswith("\ufeff"):
-            body = body[1:]
+    def lines_of(batches):
+        """Each piece of a file with the file; a piece numbered 0 begins one, and unnumbered bodies are whole files."""
+        count, file = 0, None
+        for batch in batches:
+            numbers = batch.column("_number").to_pylist() if "_number" in batch.schema.names else [0] * batch.num_rows
+            for at, (number, line) in enumerate(zip(numbers, batch.column("body").to_pylist())):
+                line = line or ""
+                if number == 0:
+                    count += 1
+                    file = (count, batch.column("file_name")[at].as_py(), batch.column("uploaded_at")[at].as_py())
+                    line = line.removeprefix("\ufeff")
+                yield file, line
+
+    def split(lines):
         # An unclosed quote makes one field of the rest of the file, however long.
         csv.field_size_limit(sys.maxsize)
-        return (rec for rec in csv.reader(io.StringIO(body, newline="")) if rec)
+        return (rec for rec in csv.reader(part for _, line in lines for part in io.StringIO(line, newline="")) if rec)
 
     def csv_records(batches):
-        """Each CSV body as its header and its non-blank records (lists of fields), some records at a time."""
+        """Each file as its header and its non-blank records (lists of fields), some records at a time."""
         texts = pa.list_(pa.string())
 
-        def rows(files, parts):
-            at, heads, begun, recs = zip(*parts)
-            columns = {name: files[name].take(pa.array(at)) for name in ("file_name", "uploaded_at")}
-            return pa.RecordBatch.from_pydict(columns | {
+        def rows(parts):
+            names, times, heads, begun, recs = zip(*parts)
+            return pa.RecordBatch.from_pydict({
+                "file_name": pa.array(names, pa.string()), "uploaded_at": pa.array(times, pa.timestamp("us")),
                 "_head": pa.array(heads, texts), "_begun": pa.array(begun, pa.int32()),
                 "_recs": pa.array(recs, pa.list_(texts))})
 
-        for batch in batches:
-            files = {name: batch.column(name) for name in batch.schema.names}
-            parts, size = [], 0
-            for at, body in enumerate(files["body"]):
-                recs = split(body.as_py())
-                head, begun = next(recs, []), 0
-                for part in batched(recs, held):
-                    parts.append((at, head, begun, part))
-                    begun, size = begun + len(part), size + len(part)
-                    if size >= held:
-                        yield rows(files, parts)
-                        parts, size = [], 0
-                if not begun:
-                    parts.append((at, head, 0, ()))
-            if parts:
-                yield rows(files, parts)
+        parts, size = [], 0
+        for (_, name, time), lines in groupby(lines_of(batches), lambda pair: pair[0]):
+            recs = split(lines)
+            head, begun = next(recs, []), 0
+            for part in batched(recs, held):
+                parts.append((name, time, head, begun, part))
+                begun, size = begun + len(part), size + len(part)
+                if size >= held:
+                    yield rows(parts)
+                    parts, size = [], 0
+            if not begun:
+                parts.append((name, time, head, 0, ()))
+        if parts:
+            yield rows(parts)
 
     return csv_records
 
@@ -94,7 +102,9 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     Columns: file_name, uploaded_at, usable, record_no (0 for an unusable
     file), fields, reason (null when accepted) and the parsed ledger fields.
     """
-    bodies = files.select("file_name", "uploaded_at", "body")
+    # Python gets the files line by line: Spark hands over some thousand rows at a time, which would be as many whole files.
+    lines = F.posexplode(F.split(F.coalesce("body", F.lit("")), "(?<=\n)")).alias("_number", "body")
+    bodies = files.select("file_name", "uploaded_at", lines)
     schema = StructType([*bodies.schema.fields[:2], *StructType.fromDDL(
         "_head array<string>, _begun int, _recs array<array<string>>")])
     recs = bodies.mapInArrow(_make_csv_records(HELD), schema)
