@@ -25,14 +25,16 @@ def global_rank(
     order: Sequence[Column],
     rank_col: str = "rank",
     group_cols: Sequence[str] = (),
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the row's 1-based position in ``order``.
 
     ``order`` must be a total order (end it with a unique column).  With
-    ``group_cols`` the position restarts at 1 in every group.
+    ``group_cols`` the position restarts at 1 in every group.  ``keep`` names
+    the columns to return; by default all.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
+    ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order).select(*(keep or df.columns))
     numbered = (ordered
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
@@ -57,5 +59,6 @@ def global_rank(
         first = seg.groupBy(*group_cols).agg(F.min("_start").alias("_first"))
         base = (seg.join(first, list(group_cols), "inner")
                    .select("_part", *group_cols, (F.col("_off") - F.col("_first") + 1).alias("_base")))
-        joined = tagged.join(base, ["_part", *group_cols])
+        # One small row per group and partition that holds it; the numbered rows stay where they are.
+        joined = tagged.join(F.broadcast(base), ["_part", *group_cols])
     return joined.withColumn(rank_col, F.col("_base") + F.col("_pos")).drop("_part", "_pos", "_base")

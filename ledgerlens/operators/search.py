@@ -116,7 +116,8 @@ def search_records(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, id, rank) for every valid request, rank restarting per request."""
     rows = (search_matches(ledger.select("id", *TERM_FIELDS, "ts"), requests)
             .select("request_id", "id", "name", "ts", "q_time_asc"))
-    ranked = global_rank(rows, record_order(F.col("q_time_asc")), "rank", group_cols=["request_id"])
+    ranked = global_rank(rows, record_order(F.col("q_time_asc")), "rank", group_cols=["request_id"],
+                         keep=["request_id", "id"])
     return ranked.select("request_id", "id", "rank")
 
 

@@ -24,3 +24,10 @@ def test_upload_lines_may_come_in_several_batches():
     found = [r for part in csv_import._make_csv_records(2)(batches) for r in part.to_pylist()]
     assert [(r["file_name"], r["_head"], r["_recs"]) for r in found] == [
         ("a", ["x", "y"], [["1", "2"]]), ("b", ["x"], [["one\ntwo"], ["3"]])]
+
+
+def test_only_wanted_columns_are_ranked(spark):
+    rows = spark.range(6).select("id", (F.col("id") % 2).alias("g"), F.lit("long").alias("text"))
+    ranked = global_rank(rows, [F.desc("id")], group_cols=["g"], keep=["g", "id"])
+    assert sorted(ranked.select("g", "rank", "id").collect()) == [(0, 1, 4), (0, 2, 2), (0, 3, 0), (1, 1, 5), (1, 2, 3), (1, 3, 1)]
+    assert "text" not in ranked.columns
