@@ -45,9 +45,8 @@ def csv_line(cols=EXPORT_COLUMNS) -> Column:
 
 def ranked_export(ledger: DataFrame) -> DataFrame:
     """(rank, id, ten texts) in name-then-newest-first order."""
-    texts = format_records(ledger, keep=["ts"])
-    ranked = global_rank(texts, record_order(False), "rank").drop("ts")
-    return ranked.select("rank", "id", *EXPORT_COLUMNS)
+    # Typed rows are sorted and written, not their longer texts.
+    return format_records(global_rank(ledger, record_order(False), "rank"), keep=["rank"])
 
 
 def write_csv_export(ranked: DataFrame, path: str) -> None:

@@ -31,3 +31,11 @@ def test_only_wanted_columns_are_ranked(spark):
     ranked = global_rank(rows, [F.desc("id")], group_cols=["g"], keep=["g", "id"])
     assert sorted(ranked.select("g", "rank", "id").collect()) == [(0, 1, 4), (0, 2, 2), (0, 3, 0), (1, 1, 5), (1, 2, 3), (1, 3, 1)]
     assert "text" not in ranked.columns
+
+
+def test_export_sorts_typed_rows(spark, monkeypatch):
+    sorted_types = []
+    monkeypatch.setattr(csv_export, "global_rank", lambda df, *a: sorted_types.append(dict(df.dtypes)) or global_rank(df, *a))
+    found = csv_export.ranked_export(ledger(spark, [row(1, "2025-12-01 08:00:00", 5), row(2, "2025-12-01 09:00:00", 6)]))
+    assert [(r["rank"], r["id"], r["amount"]) for r in found.orderBy("rank").collect()] == [(1, 2, "6.00"), (2, 1, "5.00")]
+    assert "timestamp" not in sorted_types[0] and sorted_types[0]["amount"] == "decimal(18,2)"
