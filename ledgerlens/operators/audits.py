@@ -11,6 +11,7 @@ from ledgerlens.functions.money import money_lit
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.operators.bursts import trailing_count
 from ledgerlens.operators.skew import HOT, mark_hot
+from ledgerlens.session import written
 
 CONTENT = [c for c in LEDGER_COLUMNS if c not in ("id", "balance")]
 DAY_SECONDS = 86_400
@@ -18,6 +19,10 @@ DAY_SECONDS = 86_400
 
 def duplicate_imports(ledger: DataFrame) -> DataFrame:
     """Each row that repeats another's content, with the lowest id that has it; balances may differ."""
+    # Rows whose content has a hash of its own repeat nothing; few rows are left to compare in full.
+    hashed = ledger.withColumn("_hash", F.xxhash64(*CONTENT))
+    shared = hashed.groupBy("_hash").count().where("count > 1")
+    ledger = written(hashed.join(shared, "_hash", "left_semi").select(*LEDGER_COLUMNS), "alike_rows")
     first = (ledger.groupBy(*CONTENT).agg(F.min("id").alias("original_id"), F.max("id").alias("_last"))
              .where("original_id <> _last").drop("_last"))
     # The balance of the original is looked up by id, so that no group of copies is gathered.

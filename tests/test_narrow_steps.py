@@ -39,3 +39,11 @@ def test_export_sorts_typed_rows(spark, monkeypatch):
     found = csv_export.ranked_export(ledger(spark, [row(1, "2025-12-01 08:00:00", 5), row(2, "2025-12-01 09:00:00", 6)]))
     assert [(r["rank"], r["id"], r["amount"]) for r in found.orderBy("rank").collect()] == [(1, 2, "6.00"), (2, 1, "5.00")]
     assert "timestamp" not in sorted_types[0] and sorted_types[0]["amount"] == "decimal(18,2)"
+
+
+def test_rows_without_a_copy_are_not_compared_in_full(spark, monkeypatch):
+    compared, written = [], audits.written
+    monkeypatch.setattr(audits, "written", lambda df, name: compared.append(df.count()) or written(df, name))
+    rows = [row(i, f"2025-12-01 08:00:{i:02d}", 5) for i in range(1, 41)] + [row(50, "2025-12-01 08:00:07", 5, balance=3)]
+    found = audits.duplicate_imports(ledger(spark, rows)).collect()
+    assert [(r["copy_id"], r["original_id"]) for r in found] == [(50, 7)] and compared == [2]
