@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ledgerlens.operators import changes
+from ledgerlens.operators import batches, changes
 from ledgerlens.sources.tables import CHANGE_TEXT_FIELDS
 from tests.ledgers import ledger, row
 
@@ -53,3 +53,7 @@ def check_spread(changed, last_balance):
 
 def test_updates_spread_a_shared_card(spark, large_tables):
     check_spread(changes.update_records(shared_ledger(spark), saves(spark, (1, 1, "11"))), 290)
+
+
+def test_saved_forms_spread_a_shared_card(spark, large_tables):
+    check_spread(changes.save_records(shared_ledger(spark), saves(spark, (1, 1, "11"), (2, None, "5"))), 285)
