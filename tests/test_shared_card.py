@@ -57,3 +57,7 @@ def test_updates_spread_a_shared_card(spark, large_tables):
 
 def test_saved_forms_spread_a_shared_card(spark, large_tables):
     check_spread(changes.save_records(shared_ledger(spark), saves(spark, (1, 1, "11"), (2, None, "5"))), 285)
+
+
+def test_edit_batches_spread_a_shared_card(spark, large_tables):
+    check_spread(batches.apply_changes(shared_ledger(spark), saves(spark, (1, 1, "11"), (2, 1, "21")), 201)[0], 280)
