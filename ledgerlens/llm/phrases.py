@@ -68,12 +68,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _shares(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """The rows in shares of about ``size`` characters of text."""
+def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pd.DataFrame]:
+    """The rows in shares of about ``size`` bytes of text; the rest of a batch stays as Spark sent it."""
     for batch in batches:
-        share = batch["text"].str.len().cumsum() // size
-        for _, rows in batch.groupby(share, sort=False):
-            yield rows
+        share = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(share)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start).to_pandas()
 
 
 class _Hasher:
@@ -113,19 +115,37 @@ def _codes(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 def frequent_codes(docs: DataFrame, kind: Phrases, ranges: int) -> DataFrame:
     """(code): codes of phrase hashes that occur ``min_count`` times or more."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def codes_of(rows: pd.DataFrame, hasher: _Hasher) -> np.ndarray:
+        """The codes of all phrases of the rows, sorted."""
+        read = [hasher.read(words_and_ends(text)) for text in rows["text"]]
+        seeds = _seeds(rows["lang"], [len(words) for words in read])
+        words = np.concatenate(read)
+        del read
+        found, size = np.empty(kind.max_words * len(words), np.int64), 0
+        for _, hashes in hasher.phrases(words, seeds, kind.max_words):
+            found[size:size + len(hashes)] = _codes(hashes, ranges)
+            size += len(hashes)
+        found = found[:size]
+        found.sort()
+        return found
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher()
         for rows in _shares(batches, COUNT_BYTES):
-            read = [hasher.read(words_and_ends(text)) for text in rows["text"]]
-            seeds = _seeds(rows["lang"], [len(words) for words in read])
-            found = np.concatenate([_codes(hashes, ranges) for _, hashes in
-                                    hasher.phrases(np.concatenate(read), seeds, kind.max_words)])
-            codes, counts = np.unique(found, return_counts=True)
-            del found
+            found = codes_of(rows, hasher)
+            new = np.ones(len(found), bool)
+            np.not_equal(found[1:], found[:-1], out=new[1:])
+            codes, first = found[new], np.flatnonzero(new).astype(np.int32)
+            counts = np.diff(first, append=np.int32(len(found)))
+            del found, new, first
             cuts = np.searchsorted(codes, np.arange(ranges + 1) << 32)
-            codes, counts = codes.astype(np.uint32), counts.astype(np.int32)
-            yield pd.DataFrame([(r, codes[cuts[r]:cuts[r + 1]].tobytes(), counts[cuts[r]:cuts[r + 1]].tobytes())
-                                for r in np.flatnonzero(np.diff(cuts)).tolist()], columns=["range", "codes", "counts"])
+            codes, held = codes.astype(np.uint32), np.flatnonzero(np.diff(cuts))
+            # The ranges lie one behind the other, so their values are handed over where they are.
+            ends = pa.py_buffer((4 * np.append(cuts[held], cuts[-1])).astype(np.int32))
+            yield pa.record_batch([pa.array(held), *[
+                pa.Array.from_buffers(pa.binary(), len(held), [None, ends, pa.py_buffer(part)]) for part in (codes, counts)]],
+                ["range", "codes", "counts"])
+            del codes, counts
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         codes = np.frombuffer(b"".join(group["codes"]), np.uint32)
@@ -136,7 +156,7 @@ def frequent_codes(docs: DataFrame, kind: Phrases, ranges: int) -> DataFrame:
         often = np.add.reduceat(counts, first, dtype=np.int64) >= kind.min_count
         return pd.DataFrame({"code": codes[first][often].astype(np.int64) | key[0] << 32})
 
-    return (_texts(docs).mapInPandas(count, "range long, codes binary, counts binary")
+    return (_texts(docs).mapInArrow(count, "range long, codes binary, counts binary")
             .groupBy("range").applyInPandas(meet, "code long"))
 
 
@@ -196,7 +216,7 @@ def _counted(docs: DataFrame, kind: Phrases, ranges: int, sieve: Sieve) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sieve, hasher = shared.value, _Hasher()
-        for rows in _shares((batch.to_pandas() for batch in batches), READ_BYTES):
+        for rows in _shares(batches, READ_BYTES):
             texts = [words_and_ends(text) for text in rows["text"]]
             sizes = [len(words) for words in texts]
             words = [word for found in texts for word in found]

@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import phrases
@@ -107,3 +109,17 @@ def test_small_tries_find_room_for_every_state():
         radix = int(pick.integers(2, 14))
         rows = pick.integers(0, radix, (int(pick.integers(1, 40)), 2))
         assert len(np.unique(DoubleArray(rows, radix).ends)) == len(np.unique(rows, axis=0))
+
+
+def test_a_batch_becomes_python_texts_a_share_at_a_time():
+    texts = [f"{i:03}" + "x" * 9_997 for i in range(400)] + ["", "é" * 10_000]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    shares, read, most = phrases._shares(iter([batch]), 100_000), [], 0
+    tracemalloc.start()
+    for rows in shares:
+        read += [text[:3] for text in rows["text"]]
+        del rows
+        most = max(most, tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert read == [text[:3] for text in texts]
+    assert most < batch.nbytes / 4
