@@ -29,6 +29,7 @@ def running_balance(
     chunk_seconds: int = 60,
     brought: DataFrame | None = None,
     only: DataFrame | None = None,
+    undone: str | None = None,
 ) -> DataFrame:
     """Replace (or add) ``out`` with each row's recomputed running balance.
 
@@ -42,6 +43,11 @@ def running_balance(
     before those of ``df`` add up to.  With ``only``, a table of keys, the rows
     of other cards keep their ``out``.  Both are joined to the totals: a join of
     the rows on the card would put all rows of a hot card into one task.
+
+    ``undone`` names a column that is false for a row of a table, true for a
+    repetition of such a row that takes it back, and null for a row to keep.
+    What is taken back is left out with its repetition.  They meet in the
+    windows of their card, so the table need not be joined on its ids first.
     """
     keys = list(keys)
     # Rows without a time come first, as in the order of the windows.
@@ -49,9 +55,14 @@ def running_balance(
     base = (mark_hot(df, keys)
             .withColumn("_signed", signed_amount(F.col("tx_type"), F.col("amount")))
             .withColumn("_chunk", F.when(F.col(HOT), chunk).otherwise(F.lit(0)).cast("bigint")))
-    in_chunk = (Window.partitionBy(*keys, "_chunk").orderBy("ts", "id")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base.withColumn("_local", F.sum("_signed").over(in_chunk))
+    in_time = Window.partitionBy(*keys, "_chunk").orderBy("ts", "id")
+    rows = base
+    if undone is not None:
+        at_its_place = F.max(undone).over(in_time.rangeBetween(Window.currentRow, Window.currentRow))
+        rows = base.withColumn("_taken", at_its_place).where(F.col(undone).isNull() | ~F.col("_taken")).drop("_taken", undone)
+        base = base.withColumn("_signed", F.when(F.col(undone), -F.col("_signed")).otherwise(F.col("_signed")))
+    in_chunk = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn("_local", F.sum("_signed").over(in_chunk))
 
     none = F.lit(Decimal("0"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

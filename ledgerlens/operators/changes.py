@@ -57,19 +57,48 @@ def rebalance_cards(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     return running_balance(ledger, only=cards).select(*LEDGER_COLUMNS)
 
 
+# What tells where a stored row stands and what it adds to its card.
+PLACE = ["student_id", "ts", "amount", "tx_type"]
+
+
+def stored_places(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """``edits`` (one row per id) that name a ledger row, each with that row's ``_old`` place.
+
+    Each task holds its share of the edits and passes its share of the ledger by them, narrow and unsorted.
+    """
+    return ledger.select("id", F.struct(*PLACE).alias("_old")).join(edits.hint("shuffle_hash"), "id")
+
+
+def replace_rows(ledger: DataFrame, old: DataFrame, cards: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """The ledger without the rows at ``old`` (id and ``_old``) and with the rows ``new``, ``cards`` rebalanced.
+
+    ``old`` and ``new`` are read several times.  The ledger moves once, to the windows of its cards.
+    """
+    undone = [F.lit(u).cast("boolean").alias("_undone") for u in (False, True, None)]
+    rows = (ledger.select(*LEDGER_COLUMNS, undone[0])
+            .unionByName(old.select("id", "_old.*", undone[1]), allowMissingColumns=True))
+    if new is not None:
+        rows = rows.unionByName(new.select(*LEDGER_COLUMNS, undone[2]))
+    return running_balance(rows, only=cards, undone="_undone").select(*LEDGER_COLUMNS)
+
+
 def _inserts(valid_saves: DataFrame, start: int) -> DataFrame:
     new = valid_saves.where(F.col("id").isNull()).drop("id")
     return assign_ids(new, [F.col("change_id").asc()], start)
 
 
 def _latest_updates(valid_saves: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per existing id, the fields of its greatest change_id, and the row's old card."""
+    """Per existing id, the fields of its greatest change_id, and the row's old place."""
     upd = (valid_saves.where(F.col("id").isNotNull())
            .groupBy("id").agg(F.max_by(F.struct(*FIELDS), F.col("change_id")).alias("_new"))
            .select("id", *[F.col("_new")[c].alias(c) for c in FIELDS]))
     # Changes-sized result used several times: checkpoint it to keep plans shallow.
     ensure_checkpoint_dir(ledger.sparkSession)
-    return upd.join(ledger.select("id", F.col("student_id").alias("_old_card")), "id", "inner").checkpoint()
+    return stored_places(ledger, upd).checkpoint()
+
+
+def _cards(upd: DataFrame) -> DataFrame:
+    return upd.select("student_id").unionByName(upd.select("_old.student_id"))
 
 
 def append_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
@@ -83,16 +112,15 @@ def update_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace the fields of existing rows by id (greatest change_id wins), then rebalance."""
     valid = validate_records(changes).where("valid")
     upd = _latest_updates(valid, ledger)
-    merged = ledger.join(upd.select("id"), "id", "left_anti").unionByName(upd.select(*LEDGER_COLUMNS))
-    cards = upd.select("student_id").unionByName(upd.select(F.col("_old_card").alias("student_id")))
-    return rebalance_cards(merged, cards)
+    return replace_rows(ledger, upd, _cards(upd), upd)
 
 
 def delete_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Remove rows named by delete changes (unknown ids ignored), then rebalance."""
     ids = changes.where(trim_unicode(F.col("action")) == "delete").select("id").distinct()
-    gone = ledger.join(ids, "id", "left_semi").select("student_id")
-    return rebalance_cards(ledger.join(ids, "id", "left_anti"), gone)
+    ensure_checkpoint_dir(ledger.sparkSession)
+    gone = stored_places(ledger, ids).checkpoint()
+    return replace_rows(ledger, gone, gone.select("_old.student_id"))
 
 
 def save_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
@@ -100,11 +128,8 @@ def save_records(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     valid = validate_records(changes).where("valid")
     new = _inserts(valid, next_id(ledger)).select(*LEDGER_COLUMNS)
     upd = _latest_updates(valid, ledger)
-    merged = (ledger.join(upd.select("id"), "id", "left_anti")
-              .unionByName(upd.select(*LEDGER_COLUMNS)).unionByName(new))
-    cards = (new.select("student_id").unionByName(upd.select("student_id"))
-             .unionByName(upd.select(F.col("_old_card").alias("student_id"))))
-    return rebalance_cards(merged, cards)
+    return replace_rows(ledger, upd, _cards(upd).unionByName(new.select("student_id")),
+                        upd.select(*LEDGER_COLUMNS).unionByName(new))
 
 
 _TRIM = r"regexp_replace({}, '^[\s\p{{Z}}\x{{85}}\x{{1c}}-\x{{1f}}]+|[\s\p{{Z}}\x{{85}}\x{{1c}}-\x{{1f}}]+$', '', 'g')"

@@ -61,3 +61,18 @@ def test_saved_forms_spread_a_shared_card(spark, large_tables):
 
 def test_edit_batches_spread_a_shared_card(spark, large_tables):
     check_spread(batches.apply_changes(shared_ledger(spark), saves(spark, (1, 1, "11"), (2, 1, "21")), 201)[0], 280)
+
+
+def test_edits_move_whole_rows_once(spark, large_tables):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        changes.save_records(shared_ledger(spark), saves(spark, (1, 1, "11"), (2, None, "5"))).explain("formatted")
+    shuffled = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: \w*partitioning\(", plan.getvalue())
+    assert sum("location" in columns for columns in shuffled) == 1
+
+
+def test_a_row_saved_in_its_place_is_kept(spark):
+    """The new row has the card, time and id of the one it replaces; rows that share an id are all replaced."""
+    stored = shared_ledger(spark)
+    twice = stored.unionByName(stored.where("id = 2"))
+    found = changes.save_records(twice, saves(spark, (1, 1, "11"))).where("id <= 2").select("id", "amount", "balance")
+    assert sorted(map(tuple, found.collect())) == [(1, 11, 489), (2, 1, 487), (2, 1, 488)]
