@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import LEDGER_COLUMNS
 from ledgerlens.functions.text import trim_unicode
-from ledgerlens.operators.changes import FIELDS, rebalance_cards, validate_records
+from ledgerlens.operators.changes import FIELDS, replace_rows, stored_places, validate_records
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -26,8 +26,11 @@ def _order():
     return F.struct(F.col("batch_id"), F.col("change_id"))
 
 
-def _acting_changes(ledger: DataFrame, changes: DataFrame, high_water: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The checked saves, the numbered inserts, and the changes that act, each with its ``kind`` and place ``_o``."""
+def _acting_changes(ledger: DataFrame, changes: DataFrame, high_water: int) -> tuple[DataFrame, ...]:
+    """The checked saves, the numbered inserts, the stored rows that changes name, and the changes that act.
+
+    An acting change has its ``kind`` and its place ``_o``.
+    """
     ensure_checkpoint_dir(ledger.sparkSession)
     checked = validate_records(changes).checkpoint()
     valid = checked.where("valid")
@@ -43,15 +46,14 @@ def _acting_changes(ledger: DataFrame, changes: DataFrame, high_water: int) -> t
            .withColumn("_o", _order())
            .checkpoint())  # changes-sized; fixes the plan before it is used several times
 
-    stored = ledger.select("id", F.col("student_id").alias("_old_card")).join(
-        ops.select("id").distinct(), "id", "left_semi")
+    stored = stored_places(ledger, ops.select("id").distinct()).checkpoint()
     start = (ops.groupBy("id").agg(F.min(F.when(F.col("kind") == "insert", F.col("_o"))).alias("_created"))
              .join(stored, "id", "left")
-             .withColumn("_start", F.when(F.col("_old_card").isNotNull(),
+             .withColumn("_start", F.when(F.col("_old.student_id").isNotNull(),
                                           F.struct(F.lit(-1).cast("bigint").alias("batch_id"),
                                                    F.lit(-1).cast("bigint").alias("change_id")))
                                     .otherwise(F.col("_created"))))
-    live = ops.join(start.select("id", "_start", "_old_card"), "id", "inner").where(F.col("_start").isNotNull())
+    live = ops.join(start.select("id", "_start", "_old"), "id", "inner").where(F.col("_start").isNotNull())
     ends = live.groupBy("id").agg(
         F.min(F.when((F.col("kind") == "delete") & (F.col("_o") > F.col("_start")), F.col("_o"))).alias("_end"))
     live = live.join(ends, "id")
@@ -59,7 +61,7 @@ def _acting_changes(ledger: DataFrame, changes: DataFrame, high_water: int) -> t
             | ((F.col("kind") == "save") & (F.col("_o") > F.col("_start"))
                & (F.col("_end").isNull() | (F.col("_o") < F.col("_end"))))
             | ((F.col("kind") == "delete") & (F.col("_o") == F.col("_end"))))
-    return checked, inserts, live.where(acts).checkpoint()
+    return checked, inserts, stored, live.where(acts).checkpoint()
 
 
 def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
@@ -69,18 +71,16 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, high_water: int):
     outcome table has change_id, batch_id, outcome (applied, skipped or
     ignored) and reason.
     """
-    checked, inserts, acting = _acting_changes(ledger, changes, high_water)
+    checked, inserts, stored, acting = _acting_changes(ledger, changes, high_water)
     final = (acting.where(F.col("kind") != "delete")
              .groupBy("id").agg(F.max_by(F.struct(*FIELDS), F.col("_o")).alias("_f"),
-                                F.first("_end").alias("_end"), F.first("_old_card").alias("_old_card"))
+                                F.first("_end").alias("_end"))
              .where(F.col("_end").isNull())
              .select("id", *[F.col("_f")[c].alias(c) for c in FIELDS]))
-    touched_ids = acting.select("id").distinct()
-    new_ledger = (ledger.join(touched_ids, "id", "left_anti").select(*LEDGER_COLUMNS)
-                  .unionByName(final.select(*LEDGER_COLUMNS)))
+    old = stored.join(acting.select("id").distinct(), "id", "left_semi")
     cards = (acting.where(F.col("kind") != "delete").select("student_id")
-             .unionByName(acting.where(F.col("_old_card").isNotNull()).select(F.col("_old_card").alias("student_id"))))
-    rebalanced = rebalance_cards(new_ledger, cards)
+             .unionByName(acting.where(F.col("_old").isNotNull()).select("_old.student_id")))
+    rebalanced = replace_rows(ledger, old, cards, final)
 
     outcome = (checked.select("change_id", "batch_id", "valid", "reason")
                .unionByName(changes.where(trim_unicode(F.col("action")) != "save")
@@ -101,7 +101,7 @@ def change_log(ledger: DataFrame, changes: DataFrame, high_water: int) -> DataFr
     outcome is rejected (a save that fails the checks), inserted, updated, deleted, or ignored (no such row then).
     Replaying the log forwards on ``ledger`` gives the changed ledger, balances aside; undoing it backwards restores it.
     """
-    _, _, acting = _acting_changes(ledger, changes, high_water)
+    *_, acting = _acting_changes(ledger, changes, high_water)
     row = F.struct(*CONTENT)
     stored = ledger.select("id", row.alias("_stored")).join(acting.select("id").distinct(), "id", "left_semi")
     after = F.when(F.col("kind") != "delete", row)
