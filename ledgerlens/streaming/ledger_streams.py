@@ -24,6 +24,7 @@ from ledgerlens.functions.money import signed_amount
 from ledgerlens.operators import ids
 from ledgerlens.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, burst_alerts, large_purchases
 from ledgerlens.operators.balances import running_balance
+from ledgerlens.session import written
 from ledgerlens.sources import csv_import
 from ledgerlens.sources.ledger import conform_ledger
 from ledgerlens.streaming.epochs import EpochLog
@@ -89,7 +90,8 @@ def stream_running_balance(rows: DataFrame, root: str, opening: Decimal = OPENIN
         opening_sum = before.groupBy("student_id").agg(
             F.sum(signed_amount(F.col("tx_type"), F.col("amount"))).alias("brought"))
         tail = prior.where(_order_key() >= F.col("_start")).drop("_start").unionByName(new)
-        out = running_balance(tail, opening, brought=opening_sum).select("id", "student_id", "ts", "balance")
+        # The balances read the rows several times; earlier rows are searched for them once.
+        out = running_balance(written(tail, "tail"), opening, brought=opening_sum).select("id", "student_id", "ts", "balance")
         log.write(out, "balances", epoch, attempt)
         log.mark(epoch, attempt)
 

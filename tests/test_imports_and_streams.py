@@ -1,6 +1,8 @@
 """Imports survive any upload, edits reach imported rows, and streams resume (all rows are made up for the tests)."""
 
+import contextlib
 import datetime as dt
+import io
 import uuid
 
 import pytest
@@ -10,6 +12,7 @@ from ledgerlens.operators import audits, changes
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.session import job_path
 from ledgerlens.sources import csv_import
+from ledgerlens.sources.ledger import LEDGER_SCHEMA
 from ledgerlens.sources.store import LedgerStore
 from ledgerlens.streaming import ledger_streams
 from ledgerlens.streaming.epochs import EpochLog
@@ -157,3 +160,23 @@ def test_a_purchase_ten_minutes_later_begins_a_new_run(spark):
     got = audits.burst_runs(ledger(spark, rows)).orderBy("first_ts").collect()
     assert [(str(r.first_ts)[5:], str(r.last_ts)[5:], r.purchases, int(r.total), r.alerts) for r in got] == [
         ("10-01 10:00:00", "10-01 10:02:00", 3, 3, 1), ("10-01 23:52:00", "10-02 00:01:00", 4, 4, 2)]
+
+
+@pytest.mark.parametrize("job, step", [("stream_running_balance", "running_balance")])
+def test_streams_look_for_earlier_rows_once(spark, tmp_path, monkeypatch, job, step):
+    """What reads its rows several times gets them from a table, not from a join that would run each time."""
+    plans, work = [], getattr(ledger_streams, step)
+
+    def watched(rows, *args, **kwargs):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        plans.append(plan.getvalue())
+        return work(rows, *args, **kwargs)
+
+    monkeypatch.setattr(ledger_streams, step, watched)
+    landing = str(tmp_path / "landing")
+    for i in (1, 2):
+        ledger(spark, [row(i, f"2025-12-0{i} 08:00:00", 1)]).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    getattr(ledger_streams, job)(stream, str(tmp_path / "out"))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
