@@ -24,6 +24,7 @@ from ledgerlens.functions.money import signed_amount
 from ledgerlens.operators import ids
 from ledgerlens.operators.alerts import ALERT_COLUMNS, ALERT_FIELDS, burst_alerts, large_purchases
 from ledgerlens.operators.balances import running_balance
+from ledgerlens.operators.filters import purchases_only
 from ledgerlens.session import written
 from ledgerlens.sources import csv_import
 from ledgerlens.sources.ledger import conform_ledger
@@ -133,7 +134,9 @@ def stream_suspicious_records(
         window_start = F.col("_start") - F.expr(f"INTERVAL {window_minutes} MINUTES")
         slice_rows = (prior.where(F.col("ts") > window_start)
                       .unionByName(new.join(starts, "student_id")))
-        bursts = (burst_alerts(slice_rows.drop("_start"), window_minutes, min_count)
+        # The screening reads the rows several times; earlier rows are searched for them once.
+        screened = written(purchases_only(slice_rows.drop("_start")), "screened")
+        bursts = (burst_alerts(screened, window_minutes, min_count)
                   .join(starts, "student_id")
                   .where(F.col("ts") >= F.col("_start"))
                   .select(*ALERT_COLUMNS))

@@ -162,7 +162,7 @@ def test_a_purchase_ten_minutes_later_begins_a_new_run(spark):
         ("10-01 10:00:00", "10-01 10:02:00", 3, 3, 1), ("10-01 23:52:00", "10-02 00:01:00", 4, 4, 2)]
 
 
-@pytest.mark.parametrize("job, step", [("stream_running_balance", "running_balance")])
+@pytest.mark.parametrize("job, step", [("stream_running_balance", "running_balance"), ("stream_suspicious_records", "burst_alerts")])
 def test_streams_look_for_earlier_rows_once(spark, tmp_path, monkeypatch, job, step):
     """What reads its rows several times gets them from a table, not from a join that would run each time."""
     plans, work = [], getattr(ledger_streams, step)
